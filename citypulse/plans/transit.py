@@ -113,13 +113,18 @@ def load_usage(store: Store, pings: DataFrame, dim_route: DataFrame, dim_stop: D
     return new
 
 
-def refresh_hourly_performance(store: Store, new_facts: DataFrame) -> None:
-    """Recompute route performance of the hours the new facts touch, from
-    all stored facts of those hours, and upsert it."""
-    hours = new_facts.select("hour_ts", "date").distinct()
-    facts = store.touched("fact_transport_usage", new_facts).join(F.broadcast(hours), ["hour_ts", "date"], "left_semi")
+def refresh_hourly_performance(store: Store, touched: DataFrame) -> None:
+    """Recompute route performance of the touched hours (``hour_ts``,
+    ``date``) from all stored facts of those hours, and upsert it: other
+    hours of the same date partitions are kept as stored."""
+    # distinct hours of one batch: at most 24 per day it spans
+    hours = touched.select("hour_ts", "date").distinct().checkpoint(eager=True)
+    stored = store.touched("fact_transport_usage", hours)
+    if stored is None:
+        return
+    facts = stored.join(F.broadcast(hours), ["hour_ts", "date"], "left_semi")
     perf = performance.route_performance_hourly(facts).withColumn("date", F.to_date("hour_ts"))
-    current = store.touched("fact_route_performance", new_facts)
+    current = store.touched("fact_route_performance", hours)
     if current is None:
         store.overwrite("fact_route_performance", perf)
         return
@@ -127,6 +132,58 @@ def refresh_hourly_performance(store: Store, new_facts: DataFrame) -> None:
     store.overwrite("fact_route_performance", kept.unionByName(perf))
 
 
+def batch_hours(pings: DataFrame) -> DataFrame:
+    """(hour_ts, date) of the located pings of a batch."""
+    h = usage.located_pings(pings).select(F.date_trunc("hour", "recorded_at").alias("hour_ts"))
+    return h.withColumn("date", F.to_date("hour_ts"))
+
+
+def run_realtime_load(
+    store: Store,
+    staged: DataFrame,
+    dim_route: DataFrame,
+    dim_stop: DataFrame,
+    up_to_id: int | None = None,
+) -> int:
+    """One run of the poll-to-performance job over the staged pings not yet
+    consumed (id above the committed mark, up to ``up_to_id``).
+
+    Steps: new hours into the calendar, facts of unseen vehicle-hours into
+    the usage table, hourly performance of the touched hours upserted, and
+    finally the consumed mark committed. Every step is idempotent, so a run
+    stopped half-way is repaired by the next one. Returns the rows consumed.
+    """
+    progress = store.read("realtime_progress")
+    low = None if progress is None else progress.agg(F.max("high_id")).first()[0]
+    pending = staged if low is None else staged.where(F.col("id") > F.lit(low))
+    # fix the batch by id range, so pings staged while the run goes on wait
+    # for the next run (ids are load serials: new rows get larger ones)
+    high = up_to_id if up_to_id is not None else pending.agg(F.max("id")).first()[0]
+    if high is None:
+        return 0
+    batch = pending.where(F.col("id") <= F.lit(high))
+    summary = batch.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("high_id")).first()
+    if summary["n"] == 0:
+        return 0
+    store.insert_new("dim_time", dimensions.dim_time(usage.located_pings(batch)), ["time_key"])
+    load_usage(store, batch, dim_route, dim_stop)
+    refresh_hourly_performance(store, batch_hours(batch))
+    mark = batch.sparkSession.createDataFrame(
+        [(int(summary["high_id"]), int(summary["n"]))], "high_id bigint, consumed bigint"
+    ).withColumn("committed_at", F.current_timestamp())
+    store.append("realtime_progress", mark)
+    return int(summary["n"])
+
+
+def realtime_vehicle_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poll-to-performance job over all staged pings; returns the hourly
+    route performance table."""
+    use_utc(spark)
+    store = Store(spark, new_run_dir(spark, "realtime"), USAGE_PARTITIONS)
+    run_realtime_load(store, read_table(spark, data_dir, "vehicle_pings"), route_dim(spark, data_dir), stop_dim(spark, data_dir))
+    return store.read("fact_route_performance").select(*performance.HOURLY_COLUMNS)
+
+
 def transport_usage_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage facts of all landed pings, appended to the usage table."""
     use_utc(spark)
@@ -139,8 +196,9 @@ def route_performance_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly route performance of the landed pings, upserted on hour and route."""
     use_utc(spark)
     store = Store(spark, new_run_dir(spark, "performance"), USAGE_PARTITIONS)
-    new = load_usage(store, read_table(spark, data_dir, "vehicle_pings"), route_dim(spark, data_dir), stop_dim(spark, data_dir))
-    refresh_hourly_performance(store, new)
+    pings = read_table(spark, data_dir, "vehicle_pings")
+    load_usage(store, pings, route_dim(spark, data_dir), stop_dim(spark, data_dir))
+    refresh_hourly_performance(store, batch_hours(pings))
     return store.read("fact_route_performance").select(*performance.HOURLY_COLUMNS)
 
 
