@@ -15,4 +15,12 @@ Layout:
     streaming/  Structured Streaming versions of the incremental jobs
 """
 
+import sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python tasks (pandas UDFs, mapInPandas) carry this package's code with
+# them, so executors need no installed copy of it.
+_cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]

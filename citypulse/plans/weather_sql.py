@@ -101,7 +101,7 @@ ORDER BY received_at DESC, id LIMIT 200
 _OBSERVATIONS = """
 valid AS (
     SELECT * FROM weather_payloads
-    WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+    WHERE coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, false)
 ),
 timed AS (
     SELECT *,
