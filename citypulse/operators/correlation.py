@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from citypulse.operators.weather import MEASURES
 
@@ -74,7 +75,7 @@ def t_test_p_value(r: float, n: int) -> float | None:
     return regularized_beta(df / 2.0, 0.5, df / (df + t2))
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def p_value_udf(r: pd.Series, n: pd.Series) -> pd.Series:
     out = [t_test_p_value(None if pd.isna(rv) else float(rv), int(nv)) for rv, nv in zip(r, n)]
     return pd.Series(np.array([np.nan if v is None else v for v in out], dtype="float64"))

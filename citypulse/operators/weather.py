@@ -284,3 +284,26 @@ def usage_weather_aligned(usage: DataFrame, facts: DataFrame) -> DataFrame:
             )
         )
     return parts[0].unionByName(parts[1])
+
+
+def drop_late(observations: DataFrame, carried_max=None, horizon_days: int = 2) -> DataFrame:
+    """Observations whose time is not more than ``horizon_days`` before the
+    latest observation time among payloads received strictly earlier
+    (``carried_max`` covers payloads of earlier batches).
+
+    The running maximum is taken in two levels so no window holds more than
+    one receipt day: a prefix maximum over the (small) per-day table, and a
+    strictly-earlier maximum within each day.
+    """
+    o = observations.withColumn("__rday", F.to_date("received_at")).withColumn("__rt", F.unix_micros("received_at"))
+    per_day = o.groupBy("__rday").agg(F.max("recorded_at").alias("__day_max"))
+    days = per_day.select(
+        "__rday",
+        F.max("__day_max").over(Window.orderBy("__rday").rowsBetween(Window.unboundedPreceding, -1)).alias("__before"),
+    )
+    within = Window.partitionBy("__rday").orderBy("__rt").rangeBetween(Window.unboundedPreceding, -1)
+    o = o.withColumn("__earlier", F.max("recorded_at").over(within)).join(F.broadcast(days), "__rday", "left")
+    carried = F.lit(None).cast("timestamp") if carried_max is None else F.lit(carried_max).cast("timestamp")
+    prior = F.greatest(carried, F.col("__before"), F.col("__earlier"))
+    late = F.coalesce(F.col("recorded_at") < prior - F.make_dt_interval(days=F.lit(horizon_days)), F.lit(False))
+    return o.where(~late).drop("__rday", "__rt", "__earlier", "__before")

@@ -130,3 +130,16 @@ SELECT p.id AS ping_id, coalesce(replace(p.route_id, 'NVT_', ''), '') AS route_i
        'NVT_REALTIME' AS source_system
 FROM pts p LEFT JOIN best b ON b.id = p.id
 """
+
+TIME_DIMENSION_BUILD_SQL = """
+WITH hours AS (
+    SELECT DISTINCT date_trunc('hour', recorded_at AT TIME ZONE 'UTC') AS ts FROM vehicle_pings WHERE recorded_at IS NOT NULL
+    UNION
+    SELECT TIMESTAMP '2026-03-23 00:00:00' + to_hours(CAST(range AS BIGINT)) FROM range(217)
+)
+SELECT CAST(epoch(ts) // 3600 AS BIGINT) AS time_key, ts, CAST(ts AS DATE) AS date,
+       CAST(hour(ts) AS SMALLINT) AS hour, CAST(dayofweek(ts) AS SMALLINT) AS day_of_week,
+       CAST(weekofyear(ts) AS SMALLINT) AS week, CAST(month(ts) AS SMALLINT) AS month,
+       CAST(year(ts) AS SMALLINT) AS year, dayofweek(ts) IN (0, 6) AS is_weekend, false AS is_holiday
+FROM hours
+"""
