@@ -10,8 +10,11 @@ output row per ping, no pair rows, no shuffle when the cell table is
 broadcast) and takes ``array_min`` over (d2, stop_id) of the array. Any stop
 outside the block is more than ``cell`` away in one axis, so a best match
 with d2 <= cell^2 is the true nearest. Pings that are not settled that way
-(empty surroundings, (0, 0), far outside the city) are compared with every
-stop in the same pass; only those rows are joined to the all-stops array.
+(empty surroundings, (0, 0), far outside the city) are settled in the same
+pass by an exact branch and bound over coarse cells (``coarsen`` times
+larger): cells are visited nearest-bound first and skipped once their bound
+exceeds the best distance found; only those rows are joined to the coarse
+cell list.
 
 The stop table is a timetable dimension, bounded by a city's feed. Its cell
 arrays are broadcast only when the number of stop copies is below
@@ -28,7 +31,7 @@ from pyspark.sql import functions as F
 
 from citypulse.functions import to_micro_degrees
 
-DEFAULT_CELL = 10_000  # micro-degrees, about 1.1 km of latitude
+DEFAULT_CELL = 5_000  # micro-degrees, about 550 m of latitude
 MAX_LEVELS = 8
 
 
@@ -87,7 +90,7 @@ def nearest_stop(
     lat_col: str = "latitude",
     lon_col: str = "longitude",
     cell: int = DEFAULT_CELL,
-    coarsen: int = 16,
+    coarsen: int = 8,
     broadcast_limit: int = 2_000_000,
 ) -> DataFrame:
     """``pings`` with ``stop_id`` and ``distance_deg2`` of the nearest stop.
@@ -103,7 +106,7 @@ def nearest_stop(
     if n_stops == 0:
         best = base.withColumn("__best", F.lit(None).cast("struct<d2:bigint,stop_id:string>"))
     elif n_stops * 9 <= broadcast_limit:
-        best = _single_pass(base, cands, cell, n_stops)
+        best = _single_pass(base, cands, cell, n_stops, coarsen)
     else:
         best = _cascade(base, cands, cell, coarsen)
     return best.select(
@@ -113,18 +116,51 @@ def nearest_stop(
     )
 
 
-def _single_pass(base: DataFrame, cands: DataFrame, cell: int, n_stops: int) -> DataFrame:
+def coarse_cells(cands: DataFrame, size: int) -> DataFrame:
+    """One row: every occupied cell of ``size`` as its integer bounds and its
+    stops. Bounded by the stop table."""
+    ci, cj = _cell(F.col("s_lat"), size), _cell(F.col("s_lon"), size)
+    per_cell = cands.groupBy(ci.alias("ci"), cj.alias("cj")).agg(
+        F.collect_list(F.struct("s_lat", "s_lon", "stop_id")).alias("stops")
+    )
+    cell = F.struct(
+        (F.col("ci") * size).alias("lat0"), (F.col("ci") * size + (size - 1)).alias("lat1"),
+        (F.col("cj") * size).alias("lon0"), (F.col("cj") * size + (size - 1)).alias("lon1"),
+        F.col("stops"),
+    )
+    return per_cell.agg(F.collect_list(cell).alias("cells"))
+
+
+def _pruned_best(cells: Column, lat: Column, lon: Column) -> Column:
+    """Exact nearest stop by branch and bound over coarse cells: cells are
+    visited by increasing lower-bound distance, and a cell whose bound
+    exceeds the best distance found so far is skipped without looking at
+    its stops (a bound equal to it is still scanned, for the tie-break)."""
+    def bound(c):
+        dlat = F.greatest(c["lat0"] - lat, F.lit(0), lat - c["lat1"])
+        dlon = F.greatest(c["lon0"] - lon, F.lit(0), lon - c["lon1"])
+        return dlat * dlat + dlon * dlon
+
+    ordered = F.array_sort(F.transform(cells, lambda c: F.struct(bound(c).alias("lb"), c["stops"].alias("stops"))))
+    start = F.lit(None).cast("struct<d2:bigint,stop_id:string>")
+    return F.aggregate(
+        ordered,
+        start,
+        lambda acc, c: F.when(acc.isNotNull() & (c["lb"] > acc["d2"]), acc).otherwise(
+            F.least(acc, _best(c["stops"], lat, lon))
+        ),
+    )
+
+
+def _single_pass(base: DataFrame, cands: DataFrame, cell: int, n_stops: int, coarsen: int) -> DataFrame:
     """Broadcast cell arrays, then one projection. Pings the grid does not
-    settle are compared with every stop: a second broadcast join attaches
-    the (bounded) array of all stops, keyed so that only unsettled pings
-    match it; settled pings carry a NULL key and pay nothing."""
+    settle get the exact branch-and-bound search over coarse cells: a second
+    broadcast join attaches the (bounded) coarse cell list, keyed so that
+    only unsettled pings match it; settled pings carry a NULL key and pay
+    nothing."""
     arrays = F.broadcast(cell_arrays(cands, cell))
-    # keyed on its own size, a value only unsettled pings carry
-    every_stop = F.broadcast(
-        cands.agg(F.collect_list(F.struct("s_lat", "s_lon", "stop_id")).alias("all_stops")).withColumn(
-            "__g", F.size("all_stops")
-        )
-    )
+    # keyed on the stop count, a value only unsettled pings carry
+    coarse = F.broadcast(coarse_cells(cands, cell * coarsen).withColumn("__g", F.lit(n_stops)))
     lat, lon = F.col("__lat"), F.col("__lon")
     settled = F.coalesce(F.col("__grid.d2") <= F.lit(cell * cell), F.lit(False))
     return (
@@ -134,9 +170,9 @@ def _single_pass(base: DataFrame, cands: DataFrame, cell: int, n_stops: int) ->
         .withColumn("__grid", _best(F.col("stops"), lat, lon))
         .drop("stops", "cell_i", "cell_j")
         .withColumn("__g", F.when(~settled, F.lit(n_stops)))
-        .join(every_stop, "__g", "left")
-        .withColumn("__best", F.when(settled, F.col("__grid")).otherwise(_best(F.col("all_stops"), lat, lon)))
-        .drop("all_stops", "__g", "__grid")
+        .join(coarse, "__g", "left")
+        .withColumn("__best", F.when(settled, F.col("__grid")).otherwise(_pruned_best(F.col("cells"), lat, lon)))
+        .drop("cells", "__g", "__grid")
     )
 
 
