@@ -13,12 +13,16 @@ route_load AS (
     FROM gtfs_routes WHERE route_id IS NOT NULL GROUP BY route_id, loaded_at
 ),
 dim_route AS (
-    SELECT route_id,
-           arg_max(coalesce(v.long, v.short), loaded_at) AS route_name,
-           arg_min(v.agency_id, loaded_at) AS agency_id,
-           arg_max(CAST(TRY_CAST(v.rtype AS INTEGER) AS VARCHAR), loaded_at) AS route_type,
-           CAST(min(loaded_at AT TIME ZONE 'UTC') AS DATE) AS valid_from
-    FROM route_load GROUP BY route_id
+    -- whole per-load records, so a NULL field of the chosen load stays NULL
+    SELECT route_id, last.name AS route_name, first.agency_id AS agency_id, last.rtype AS route_type,
+           CAST(first.loaded_at AT TIME ZONE 'UTC' AS DATE) AS valid_from
+    FROM (
+        SELECT route_id,
+               arg_max({'name': coalesce(v.long, v.short), 'rtype': CAST(TRY_CAST(v.rtype AS INTEGER) AS VARCHAR)},
+                       loaded_at) AS last,
+               arg_min({'agency_id': v.agency_id, 'loaded_at': loaded_at}, loaded_at) AS first
+        FROM route_load GROUP BY route_id
+    )
     UNION ALL
     SELECT 'UNKNOWN', NULL, NULL, NULL, NULL
 ),
