@@ -88,8 +88,9 @@ def parse_observations(payloads: DataFrame, as_of, location_code: str = CITY_STA
 
 def merge_observations(observations: DataFrame) -> DataFrame:
     """One observation per (location_code, recorded_at): the latest received
-    payload wins, ties the greatest payload id."""
-    cols = [c for c in OBSERVATION_COLUMNS if c not in ("location_code", "recorded_at")]
+    payload wins, ties the greatest payload id. ``received_at`` is kept so
+    later merges can compare against stored observations."""
+    cols = [c for c in OBSERVATION_COLUMNS if c not in ("location_code", "recorded_at")] + ["received_at"]
     return (
         observations.groupBy("location_code", "recorded_at")
         .agg(F.max_by(F.struct(*cols), F.struct("received_at", "payload_id")).alias("o"))

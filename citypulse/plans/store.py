@@ -49,10 +49,13 @@ class Store:
     def append(self, name: str, rows: DataFrame) -> None:
         self._write(name, rows, "append")
 
-    def overwrite(self, name: str, state: DataFrame) -> None:
+    def overwrite(self, name: str, state: DataFrame) -> DataFrame:
         """Replace the partitions present in ``state`` (all of an
-        unpartitioned table). ``state`` may read the table itself."""
-        self._write(name, state.checkpoint(eager=True), "overwrite")
+        unpartitioned table). ``state`` may read the table itself. Returns
+        the written rows, cut from the replaced files."""
+        state = state.checkpoint(eager=True)
+        self._write(name, state, "overwrite")
+        return state
 
     def touched(self, name: str, rows: DataFrame) -> DataFrame | None:
         """Stored rows in the partitions that ``rows`` touch."""
@@ -70,20 +73,19 @@ class Store:
         self.append(name, added)
         return added
 
-    def merge(self, name: str, rows: DataFrame, keys: Sequence[str], update_cols: Sequence[str] | None = None) -> None:
+    def merge(self, name: str, rows: DataFrame, keys: Sequence[str], update_cols: Sequence[str] | None = None) -> DataFrame:
         """Upsert on ``keys``: new keys are added, stored ones get the listed
-        columns replaced (NULL overwrites)."""
+        columns replaced (NULL overwrites). Returns the rewritten partitions."""
         rows = rows.checkpoint(eager=True)
-        self.overwrite(name, upsert(self.touched(name, rows), rows, keys, update_cols))
+        return self.overwrite(name, upsert(self.touched(name, rows), rows, keys, update_cols))
 
-    def replace(self, name: str, rows: DataFrame, predicate: Column) -> None:
+    def replace(self, name: str, rows: DataFrame, predicate: Column) -> DataFrame:
         """Delete stored rows matching ``predicate`` and insert ``rows``.
         Partitions left empty by the delete are rewritten empty, not kept."""
         stored = self.read(name)
-        state = replace_where(stored, rows, predicate)
-        self.overwrite_all(name, state)
+        return self.overwrite_all(name, replace_where(stored, rows, predicate))
 
-    def overwrite_all(self, name: str, state: DataFrame) -> None:
+    def overwrite_all(self, name: str, state: DataFrame) -> DataFrame:
         """Rewrite the whole table (static overwrite, so empty partitions go)."""
         state = state.checkpoint(eager=True)
         w = state.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -91,3 +93,4 @@ class Store:
         if part:
             w = w.partitionBy(part)
         w.parquet(self.path(name))
+        return state

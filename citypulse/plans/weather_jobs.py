@@ -36,8 +36,7 @@ def merge_observations_into(store: Store, observations: DataFrame) -> DataFrame:
     stored = store.touched("weather_observations", obs)
     both = obs if stored is None else stored.unionByName(obs)
     merged = weather.merge_observations(both).withColumn("date", F.to_date("recorded_at"))
-    store.overwrite("weather_observations", merged)
-    return merged
+    return store.overwrite("weather_observations", merged)
 
 
 def weather_payload_ingest(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
