@@ -98,8 +98,9 @@ def nearest_stop(
     Pings must have both coordinates; with no candidate stops both columns
     are NULL.
     """
-    cands = stop_candidates(dim_stop)
-    n_stops = cands.count()  # a fixed-size dimension; checked before broadcasting
+    # a fixed-size dimension: materialised once, counted before broadcasting
+    cands = stop_candidates(dim_stop).checkpoint(eager=True)
+    n_stops = cands.count()
     base = pings.withColumn("__lat", to_micro_degrees(F.col(lat_col))).withColumn(
         "__lon", to_micro_degrees(F.col(lon_col))
     )

@@ -33,17 +33,17 @@ def first_ping_per_vehicle_hour(pings: DataFrame, time_col: str = "recorded_at")
     """The first-arrived (smallest id) ping of every (vehicle_id, hour_ts).
 
     '' is an ordinary vehicle id; a ping without vehicle id is never merged
-    with another. Adds ``hour_ts``.
+    with another: its own id joins the grouping key, so one scan and one
+    aggregation serve both kinds. Adds ``hour_ts``.
     """
     p = pings.select(*_PING_FIELDS).withColumn("hour_ts", hour_start(F.col(time_col)))
-    known = (
-        p.where(F.col("vehicle_id").isNotNull())
-        .groupBy("vehicle_id", "hour_ts")
-        .agg(F.min_by(F.struct(*[c for c in p.columns if c not in ("vehicle_id", "hour_ts")]), F.col("id")).alias("r"))
+    own = F.when(F.col("vehicle_id").isNull(), F.col("id")).alias("__own")
+    rest = [c for c in p.columns if c not in ("vehicle_id", "hour_ts")]
+    return (
+        p.groupBy("vehicle_id", "hour_ts", own)
+        .agg(F.min_by(F.struct(*rest), F.col("id")).alias("r"))
         .select("vehicle_id", "hour_ts", "r.*")
     )
-    anonymous = p.where(F.col("vehicle_id").isNull())
-    return known.unionByName(anonymous)
 
 
 def attach_route(pings: DataFrame, dim_route: DataFrame) -> DataFrame:
@@ -72,9 +72,19 @@ def transport_usage(
     """
     firsts = first_ping_per_vehicle_hour(located_pings(pings))
     if stored is not None:
-        seen_hours = stored.where(F.col("vehicle_id").isNotNull()).select("vehicle_id", "hour_ts")
-        firsts = firsts.join(seen_hours, ["vehicle_id", "hour_ts"], "left_anti")
-        firsts = firsts.join(stored.select(F.col("ping_id").alias("id")), "id", "left_anti")
+        # one anti-join: a known vehicle is keyed by its hour, a ping without
+        # vehicle id by its own id
+        seen = stored.select(
+            F.col("vehicle_id").alias("__v"), F.col("hour_ts").alias("__h"),
+            F.when(F.col("vehicle_id").isNull(), F.col("ping_id")).alias("__o"),
+        )
+        own = F.when(F.col("vehicle_id").isNull(), F.col("id"))
+        cond = (
+            seen["__v"].eqNullSafe(firsts["vehicle_id"])
+            & (seen["__h"] == firsts["hour_ts"])
+            & seen["__o"].eqNullSafe(own)
+        )
+        firsts = firsts.join(seen, cond, "left_anti")
     routed = attach_route(firsts, dim_route)
     stopped = nearest_stop(routed, dim_stop)
     return stopped.select(
