@@ -11,6 +11,7 @@ from citypulse.functions.calendar import (
     utc_date,
 )
 from citypulse.functions.numbers import (
+    convert_speed,
     exact_mean,
     parse_number,
     round_half_up,
@@ -19,6 +20,7 @@ from citypulse.functions.numbers import (
 from citypulse.functions.text import normalize_route, strip_token
 
 __all__ = [
+    "convert_speed",
     "day_of_week_sun0",
     "exact_mean",
     "hour_of",

@@ -31,3 +31,17 @@ def to_micro_degrees(c: Column) -> Column:
 def exact_mean(total: Column, count: Column) -> Column:
     """sum / count as a double, NULL for an empty group."""
     return F.when(count > 0, total.cast("double") / count.cast("double"))
+
+
+# Metres per second in one unit, as exact fractions (numerator, denominator).
+SPEED_UNITS = {"m/s": (1, 1), "km/h": (10, 36), "mph": (44704, 100000)}
+
+
+def convert_speed(c: Column, source_unit: str, target_unit: str, scale: int = 2, precision: int = 7) -> Column:
+    """A speed from one unit to another (m/s, km/h, mph): multiplied and
+    divided by exact integers, then rounded half away from zero to ``scale``
+    places. 8.5 m/s -> 30.60 km/h."""
+    sn, sd = SPEED_UNITS[source_unit]
+    tn, td = SPEED_UNITS[target_unit]
+    scaled = c.cast("decimal(20,6)") * F.lit(sn * td).cast("decimal(20,0)") / F.lit(sd * tn).cast("decimal(20,0)")
+    return round_half_up(scaled, scale, precision, 12)

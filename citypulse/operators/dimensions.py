@@ -211,3 +211,44 @@ def dim_weather_type(readings: DataFrame, labels: DataFrame, existing: DataFrame
         "weather_key", "weather_code", "description", F.col("severity").cast("smallint").alias("severity")
     )
     return added if existing is None else existing.unionByName(added)
+
+
+def attach_time_key(pings: DataFrame, dim_time: DataFrame, time_col: str = "recorded_at") -> DataFrame:
+    """Inner join on the hour of ``time_col``: adds ``time_key``; pings
+    whose hour is not in the calendar are dropped. The calendar is a
+    bounded dimension (hours of the retained history), broadcast."""
+    cal = F.broadcast(dim_time.select(F.col("ts").alias("__hour"), "time_key"))
+    return pings.withColumn("__hour", hour_start(F.col(time_col))).join(cal, "__hour").drop("__hour")
+
+
+def attach_day_key(facts: DataFrame, dim_time: DataFrame, time_key_col: str = "time_key") -> DataFrame:
+    """Adds ``day_key``: the time_key of hour 0 of each fact's date; facts
+    of dates without that calendar row are dropped."""
+    hours = F.broadcast(dim_time.select(F.col("time_key").alias(time_key_col), F.col("date").alias("__date")))
+    midnights = F.broadcast(dim_time.where(F.col("hour") == 0).select(F.col("date").alias("__date"), F.col("time_key").alias("day_key")))
+    return facts.join(hours, time_key_col).join(midnights, "__date").drop("__date")
+
+
+def star_join(facts: DataFrame, dim_time: DataFrame, dim_route: DataFrame, hour_col: str = "hour_ts") -> DataFrame:
+    """Facts with calendar (date, hour, weekday, weekend) and route (name,
+    type) attributes; both dimensions are broadcast."""
+    cal = dim_time.select(F.col("ts").alias(hour_col), "date", "hour", "day_of_week", "is_weekend")
+    return facts.join(F.broadcast(cal), hour_col, "left").join(
+        F.broadcast(dim_route.select("route_id", "route_name", "route_type")), "route_id", "left"
+    )
+
+
+def route_hour_grid(dim_route: DataFrame, target_date) -> DataFrame:
+    """Every known route (UNKNOWN excluded) for each hour 0-23 of the target
+    date, with weekday (Sunday = 0), weekend flag and month. Each route row
+    is fanned out to its 24 hours, no cross join."""
+    target = F.lit(target_date).cast("date")
+    routes = dim_route.where(F.col("route_id") != UNKNOWN_ROUTE).select("route_id").distinct()
+    return routes.select(
+        target.alias("forecast_date"),
+        "route_id",
+        F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"),
+        day_of_week_sun0(target).cast("int").alias("day_of_week"),
+        F.when(F.dayofweek(target).isin(1, 7), 1).otherwise(0).alias("is_weekend"),
+        F.month(target).alias("month"),
+    )

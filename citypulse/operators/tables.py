@@ -94,3 +94,9 @@ def assign_keys(
         start = existing.agg(F.coalesce(F.max(key_col), F.lit(0)).cast("bigint")).scalar()
     w = Window.orderBy(F.col(natural_key))
     return new.withColumn(key_col, (start + F.row_number().over(w)).cast("bigint"))
+
+
+def recent_rows(df: DataFrame, time_col: str, days: int, as_of) -> DataFrame:
+    """Rows with ``time_col`` strictly after ``as_of - days``; no upper bound."""
+    bound = F.lit(as_of).cast("timestamp") - F.make_dt_interval(days=F.lit(days))
+    return df.where(F.col(time_col) > bound)
