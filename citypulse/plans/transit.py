@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from citypulse.operators import dimensions, performance, usage
 from citypulse.plans.defaults import DEFAULT_AS_OF
 from citypulse.plans.store import Store
-from citypulse.session import new_run_dir, use_utc
+from citypulse.session import checkpoint_dir, new_run_dir, use_utc
 from citypulse.sources.tables import read_table
 
 USAGE_PARTITIONS = {
@@ -41,6 +41,14 @@ def usage_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.transport_usage(pings, route_dim(spark, data_dir), stop_dim(spark, data_dir))
 
 
+def materialised_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage facts written once to the shared checkpoint folder, for jobs
+    that read them more than once (each read would otherwise repeat the
+    nearest-stop search)."""
+    checkpoint_dir(spark)
+    return usage_facts(spark, data_dir).checkpoint(eager=True)
+
+
 def hourly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.route_performance_hourly(usage_facts(spark, data_dir))
 

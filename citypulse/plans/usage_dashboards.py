@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citypulse.operators import dashboards, dimensions
 from citypulse.plans.defaults import DEFAULT_AS_OF, DEFAULT_TARGET_DATE
-from citypulse.plans.transit import hourly_performance, route_dim, stop_dim, usage_facts
+from citypulse.plans.transit import hourly_performance, materialised_usage, route_dim, stop_dim, usage_facts
 from citypulse.session import use_utc
 from citypulse.sources.tables import read_table
 
@@ -69,7 +69,7 @@ def dashboard_slice(
     route_id: str | None = None,
     as_of: str = DEFAULT_AS_OF,
 ) -> DataFrame:
-    usage = usage_facts(spark, data_dir)
+    usage = materialised_usage(spark, data_dir)  # read twice: busiest route, then its rows
     cal = dimensions.dim_time(read_table(spark, data_dir, "vehicle_pings"), as_of)
     return dashboards.dashboard_slice(usage, cal, route_dim(spark, data_dir), start, end, route_id)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from citypulse.operators import correlation, dimensions, performance, weather
 from citypulse.plans.defaults import DEFAULT_AS_OF, DEFAULT_TARGET_DATE
 from citypulse.plans.store import Store
-from citypulse.plans.transit import hourly_performance, usage_facts
+from citypulse.plans.transit import hourly_performance, materialised_usage, usage_facts
 from citypulse.session import new_run_dir, use_utc
 from citypulse.sources.tables import read_table
 
@@ -153,14 +153,15 @@ def rain_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usage_weather_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather.usage_weather_aligned(usage_facts(spark, data_dir), facts(spark, data_dir))
+    # usage is aggregated twice (per hour and per day): materialise it once
+    return weather.usage_weather_aligned(materialised_usage(spark, data_dir), facts(spark, data_dir))
 
 
 def weather_usage_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations written with their computation time to the correlation table."""
     use_utc(spark)
     store = Store(spark, new_run_dir(spark, "correlation"))
-    usage = usage_facts(spark, data_dir)
+    usage = materialised_usage(spark, data_dir)  # feeds the hourly and the daily rollup
     f = facts(spark, data_dir)
     result = correlation.weather_usage_correlation(
         performance.route_performance_hourly(usage),
