@@ -67,11 +67,11 @@ class Store:
         values = [r[0] for r in rows.select(part).distinct().collect()]
         return stored.where(F.col(part).isin(values))
 
-    def insert_new(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Append rows whose key is absent (stored rows win). Returns what was added."""
-        added = insert_if_absent(self.touched(name, rows), rows, keys).checkpoint(eager=True)
-        self.append(name, added)
-        return added
+    def insert_new(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Append rows whose key is absent (stored rows win). The job reads
+        the stored keys and appends new files in one pass; the files it
+        reads are fixed when the write is planned."""
+        self.append(name, insert_if_absent(self.touched(name, rows), rows, keys))
 
     def merge(self, name: str, rows: DataFrame, keys: Sequence[str], update_cols: Sequence[str] | None = None) -> DataFrame:
         """Upsert on ``keys``: new keys are added, stored ones get the listed

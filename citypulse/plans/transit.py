@@ -110,15 +110,13 @@ def transport_events_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("transport_events").drop("date")
 
 
-def load_usage(store: Store, pings: DataFrame, dim_route: DataFrame, dim_stop: DataFrame) -> DataFrame:
-    """Append facts of unseen vehicle-hours to the usage table; returns the
-    added facts. Only the date partitions the pings touch are read back."""
+def load_usage(store: Store, pings: DataFrame, dim_route: DataFrame, dim_stop: DataFrame) -> None:
+    """Append facts of unseen vehicle-hours to the usage table, in one job:
+    only the date partitions the pings touch are read back for the check."""
     pings = pings.withColumn("date", F.to_date(F.date_trunc("hour", "recorded_at")))
     stored = store.touched("fact_transport_usage", pings)
     new = usage.transport_usage(pings, dim_route, dim_stop, stored).withColumn("date", F.to_date("hour_ts"))
-    new = new.checkpoint(eager=True)
     store.append("fact_transport_usage", new)
-    return new
 
 
 def refresh_hourly_performance(store: Store, touched: DataFrame) -> None:
