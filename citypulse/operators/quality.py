@@ -114,16 +114,23 @@ def check_stale_stations(readings: DataFrame, as_of, max_age_hours: int = 2) ->
 def quality_report(df: DataFrame, table_name: str, id_col: str, rules: list[tuple[str, Column]], checked_at) -> DataFrame:
     """Per rule: passed and failed counts and a JSON array of up to 5
     failing ids (NULL when nothing fails). ``rules`` pairs a name with a
-    column that is True on failure."""
-    flags = df.select(F.col(id_col).cast("string").alias("id"), *[F.coalesce(c, F.lit(False)).alias(n) for n, c in rules])
+    column that is True on failure.
+
+    Counts are one aggregation over the table (a count per rule, no row
+    fan-out); only failing rows are expanded per rule, and they are reduced
+    to one id per hash bucket before the few samples are gathered.
+    """
     names = [n for n, _ in rules]
-    long = flags.unpivot(["id"], names, "rule_name", "failed")
-    counts = long.groupBy("rule_name").agg(
-        F.count_if("failed").alias("failed_count"), F.count_if(~F.col("failed")).alias("passed_count")
+    flags = df.select(F.col(id_col).cast("string").alias("id"), *[F.coalesce(c, F.lit(False)).alias(n) for n, c in rules])
+    counts = flags.agg(
+        F.count(F.lit(1)).alias("__rows"), *[F.count_if(F.col(n)).alias(n) for n in names]
+    ).unpivot(["__rows"], names, "rule_name", "failed_count").select(
+        "rule_name", (F.col("__rows") - F.col("failed_count")).alias("passed_count"), "failed_count"
     )
-    # bounded sample: one failing id per hash bucket, then the smallest five
+    failed = F.array_compact(F.array(*[F.when(F.col(n), F.lit(n)) for n in names]))
+    failing = flags.select("id", F.explode(failed).alias("rule_name"))
     bucket = F.pmod(F.xxhash64("id"), F.lit(SAMPLE_BUCKETS))
-    per_bucket = long.where("failed").groupBy("rule_name", bucket.alias("b")).agg(F.min("id").alias("id"))
+    per_bucket = failing.groupBy("rule_name", bucket.alias("b")).agg(F.min("id").alias("id"))
     samples = per_bucket.groupBy("rule_name").agg(
         F.to_json(F.slice(F.sort_array(F.collect_list("id")), 1, SAMPLE_SIZE)).alias("sample_rows")
     )
