@@ -116,7 +116,8 @@ def load_usage(store: Store, pings: DataFrame, dim_route: DataFrame, dim_stop: D
     pings = pings.withColumn("date", F.to_date(F.date_trunc("hour", "recorded_at")))
     stored = store.touched("fact_transport_usage", pings)
     new = usage.transport_usage(pings, dim_route, dim_stop, stored).withColumn("date", F.to_date("hour_ts"))
-    store.append("fact_transport_usage", new)
+    # sorted within each file, so hour and route filters skip row groups
+    store.append("fact_transport_usage", new.sortWithinPartitions("date", "hour_ts", "route_id"))
 
 
 def refresh_hourly_performance(store: Store, touched: DataFrame) -> None:

@@ -1,0 +1,2 @@
+"""Structured Streaming versions of the incremental jobs: poll ingest, usage
+facts, route performance and weather facts."""
