@@ -35,6 +35,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
+def fold(key: str, folds: int) -> Column:
+    """Fold of a document by the checksum of its id."""
+    return F.pmod(F.crc32(F.col(key).cast("string")), F.lit(folds))
+
+
 def stratified_ids(rows: DataFrame, by: str, per_value: int, key: str = "doc_id") -> DataFrame:
     """Up to ``per_value`` keys for each value of ``by``, spread by hash.
 
