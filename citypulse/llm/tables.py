@@ -13,10 +13,15 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+# Spark deletes a query's shuffle files when it ends, not when the driver next
+# collects its garbage.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Steps:
     """Writes intermediate tables of one run to the shared folder and reads
     them back, so that later steps neither repeat the work nor depend on the
-    executors that did it."""
+    executors that did it. The shuffle files of a step go once it is written."""
 
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
@@ -26,7 +31,12 @@ class Steps:
     def store(self, rows: DataFrame) -> DataFrame:
         self.count += 1
         path = f"{self.folder}/{self.count:03d}"
-        rows.write.parquet(path)
+        before = self.spark.conf.get(FREE_SHUFFLES)
+        self.spark.conf.set(FREE_SHUFFLES, "true")
+        try:
+            rows.write.parquet(path)
+        finally:
+            self.spark.conf.set(FREE_SHUFFLES, before)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
