@@ -5,7 +5,7 @@ window that also starts in a document with a smaller id goes; maximal repeated
 spans are the unions of such windows. Windows are judged on the input.
 
 The reference is the corpus itself, so it is cut into shards by content. Each
-window is anchored at the four-word run of smallest hash inside it. Equal windows
+window is anchored at the six-word run of smallest hash inside it. Equal windows
 have equal anchors, so it is enough to compare stretches of text with a common
 anchor. The work goes in this order:
 
@@ -41,13 +41,21 @@ from citypulse.llm.tables import Steps, read_corpus
 from citypulse.llm.words import hash_words, mix, shingles, slices, utf8_bytes, word_spans
 
 LENGTH = 13
-ANCHOR = 4
+ANCHOR = 6
 # Words in the automaton of one shard, and documents from which on an anchor is common.
 SHARD_WORDS = 150_000
 COMMON = 2000
 LAST_ID = (1 << 63) - 1
 
 
+def _anchor_hash(hashes: np.ndarray, at: np.ndarray | slice) -> np.ndarray:
+    """Hashes of the runs of ``ANCHOR`` words that start at the places ``at``."""
+    total = np.uint64(0)
+    for j in range(ANCHOR):
+        total = total + hashes[j:][at] * np.uint64(2 * j + 1)
+    return mix(total)
+
+
 def anchors(hashes: np.ndarray, begins: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each window: the text it is in, its first word, and the word its anchor
     starts at (the leftmost of equal hashes)."""
@@ -59,7 +67,7 @@ def anchors(hashes: np.ndarray, begins: np.ndarray, length: int) -> tuple[np.nda
         return text, start, start
     runs = np.full(len(hashes), np.iinfo(np.uint64).max, dtype=np.uint64)
     reach = len(hashes) - ANCHOR + 1
-    runs[:reach] = mix(hashes[:reach] + 3 * hashes[1 : reach + 1] + 5 * hashes[2 : reach + 2] + 7 * hashes[3 : reach + 3])
+    runs[:reach] = _anchor_hash(hashes, slice(0, reach))
     # the smallest of the runs inside each window, by doubling
     place, span, width = np.arange(len(runs)), 1, length - ANCHOR + 1
     while span < width:
@@ -71,10 +79,6 @@ def anchors(hashes: np.ndarray, begins: np.ndarray, length: int) -> tuple[np.nda
     return text, start, place[start]
 
 
-def _anchor_hash(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
-    return mix(hashes[at] + 3 * hashes[at + 1] + 5 * hashes[at + 2] + 7 * hashes[at + 3])
-
-
 def _sketch(length: int):
     """The anchors of each document, once each."""
 
@@ -316,7 +320,7 @@ def repeated_spans(docs: DataFrame, length: int, steps: Steps) -> DataFrame:
     places = affected.select("id", "version", "text", "shared").mapInArrow(_cut(length, False), "id long, version long, start long, k1 long, k2 long")
     spans = places.join(firsts, ["k1", "k2"]).select("id", "version", "start", "firsts")
     spans = spans.mapInArrow(_repeated, "id long, version long, start long, windows long")
-    spans = spans.distinct().groupBy("id", "version").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
+    spans = steps.store(spans.distinct()).groupBy("id", "version").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
     return affected.drop("shared").join(spans, ["id", "version"])
 
 
