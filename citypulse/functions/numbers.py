@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def round_half_up(c: Column, scale: int, precision: int, in_scale: int = 10) -> Column:
+def round_half_up(c: Column, scale: int, precision: int, in_scale: int = 20) -> Column:
     """Round half away from zero to ``scale`` places into decimal(precision, scale).
 
     The value is first taken as an exact decimal, so binary doubles such as

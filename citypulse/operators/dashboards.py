@@ -8,14 +8,14 @@ aggregated rows, whose size is bounded by routes, stops, hours or dates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citypulse.functions import day_of_week_sun0, hour_of, is_weekend_day, utc_date
 from citypulse.operators.dimensions import UNKNOWN_ROUTE
 from citypulse.operators.performance import HOURLY_COLUMNS
 
-APPROX_RSD = 0.01  # HyperLogLog++ relative standard deviation for estimates
+SKETCH_BITS = 14  # size of the HyperLogLog sketches; small groups are counted exactly
 
 
 def _distinct_vehicles():
@@ -174,20 +174,27 @@ def dashboard_slice(
     )
 
 
-def approx_route_unique_vehicles(usage: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Per (hour_ts, route_id): exact rows and a HyperLogLog++ estimate of
+def _estimated_vehicles(bits: int) -> Column:
+    """Estimate of distinct vehicles. Ids are hashed first, because sketches
+    skip empty strings and '' is an ordinary id."""
+    known = F.when(F.col("vehicle_id").isNotNull(), F.xxhash64("vehicle_id"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(known, bits)).cast("double")
+
+
+def approx_route_unique_vehicles(usage: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
+    """Per (hour_ts, route_id): exact rows and a HyperLogLog estimate of
     distinct vehicles; no distinct-count shuffle of vehicle ids."""
     return usage.groupBy("hour_ts", "route_id").agg(
         F.count(F.lit(1)).alias("total_trips"),
-        F.approx_count_distinct("vehicle_id", rsd).cast("double").alias("unique_vehicles_est"),
+        _estimated_vehicles(bits).alias("unique_vehicles_est"),
     )
 
 
-def approx_active_vehicles_by_hour(usage: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_active_vehicles_by_hour(usage: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Per hour of day: exact rows and estimated distinct vehicles."""
     return usage.groupBy(hour_of("hour_ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("vehicle_id", rsd).cast("double").alias("vehicles_est"),
+        _estimated_vehicles(bits).alias("vehicles_est"),
     )
 
 

@@ -61,10 +61,11 @@ def attach_route(pings: DataFrame, dim_route: DataFrame) -> DataFrame:
 def transport_usage(
     pings: DataFrame,
     dim_route: DataFrame,
-    dim_stop: DataFrame,
+    dim_stop: DataFrame | None,
     stored: DataFrame | None = None,
 ) -> DataFrame:
-    """Usage facts for vehicle-hours not stored yet.
+    """Usage facts for vehicle-hours not stored yet. Without ``dim_stop`` the
+    nearest-stop search is left out and ``stop_id`` is NULL.
 
     ``stored`` holds the facts already in the table (restricted by the
     caller to the dates the pings touch); a stored vehicle-hour is never
@@ -86,7 +87,7 @@ def transport_usage(
         )
         firsts = firsts.join(seen, cond, "left_anti")
     routed = attach_route(firsts, dim_route)
-    stopped = nearest_stop(routed, dim_stop)
+    stopped = routed.withColumn("stop_id", F.lit(None).cast("string")) if dim_stop is None else nearest_stop(routed, dim_stop)
     return stopped.select(
         F.col("id").alias("ping_id"),
         "hour_ts",

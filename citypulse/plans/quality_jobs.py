@@ -89,6 +89,7 @@ def calendar_constraint_check(spark: SparkSession, data_dir: str, as_of: str = D
 
 def freshness_check(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, max_age_hours: int = 2) -> DataFrame:
     """Future timestamps per landing table and stale weather stations."""
+    use_utc(spark)
 
     def t(name: str) -> DataFrame:
         return read_table(spark, data_dir, name)

@@ -34,19 +34,19 @@ def stop_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dim_stop(read_table(spark, data_dir, "gtfs_stops"))
 
 
-def usage_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usage facts of every landed ping, computed without a stored table."""
+def usage_facts(spark: SparkSession, data_dir: str, with_stops: bool = False) -> DataFrame:
+    """Usage facts of every landed ping, computed without a stored table. Only
+    callers that output a stop ask for the nearest-stop search."""
     use_utc(spark)
     pings = read_table(spark, data_dir, "vehicle_pings")
-    return usage.transport_usage(pings, route_dim(spark, data_dir), stop_dim(spark, data_dir))
+    return usage.transport_usage(pings, route_dim(spark, data_dir), stop_dim(spark, data_dir) if with_stops else None)
 
 
-def materialised_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def materialised_usage(spark: SparkSession, data_dir: str, with_stops: bool = False) -> DataFrame:
     """Usage facts written once to the shared checkpoint folder, for jobs
-    that read them more than once (each read would otherwise repeat the
-    nearest-stop search)."""
+    that read them more than once."""
     checkpoint_dir(spark)
-    return usage_facts(spark, data_dir).checkpoint(eager=True)
+    return usage_facts(spark, data_dir, with_stops).checkpoint(eager=True)
 
 
 def hourly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +172,7 @@ def run_realtime_load(
     summary = batch.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("high_id")).first()
     if summary["n"] == 0:
         return 0
-    store.insert_new("dim_time", dimensions.dim_time(usage.located_pings(batch)), ["time_key"])
+    store.insert_new("dim_time", dimensions.dim_time(batch), ["time_key"])
     load_usage(store, batch, dim_route, dim_stop)
     refresh_hourly_performance(store, batch_hours(batch))
     mark = batch.sparkSession.createDataFrame(

@@ -54,7 +54,7 @@ def weekday_vs_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def busiest_stops(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return dashboards.busiest_stops(usage_facts(spark, data_dir), stop_dim(spark, data_dir), k)
+    return dashboards.busiest_stops(usage_facts(spark, data_dir, with_stops=True), stop_dim(spark, data_dir), k)
 
 
 def hourly_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def dashboard_slice(
     route_id: str | None = None,
     as_of: str = DEFAULT_AS_OF,
 ) -> DataFrame:
-    usage = materialised_usage(spark, data_dir)  # read twice: busiest route, then its rows
+    usage = materialised_usage(spark, data_dir, with_stops=True)  # read twice: busiest route, then its rows
     cal = dimensions.dim_time(read_table(spark, data_dir, "vehicle_pings"), as_of)
     return dashboards.dashboard_slice(usage, cal, route_dim(spark, data_dir), start, end, route_id)
 

@@ -45,7 +45,7 @@ def weather_payload_ingest(spark: SparkSession, data_dir: str, as_of: str = DEFA
     use_utc(spark)
     store = Store(spark, new_run_dir(spark, "weather-ingest"), WEATHER_PARTITIONS)
     payloads = read_table(spark, data_dir, "weather_payloads")
-    store.append("quarantine", weather.quarantine_unparseable(payloads, "weather_payloads"))
+    store.insert_new("quarantine", weather.quarantine_unparseable(payloads, "weather_payloads"), ["source_table", "id", "reason"])
     merge_observations_into(store, weather.parse_observations(payloads, as_of))
     return store.read("weather_observations").select(*weather.OBSERVATION_COLUMNS)
 
@@ -81,7 +81,7 @@ def weather_kpi_daily(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_A
     """Refresh the daily city weather KPIs of the recent window."""
     store = Store(spark, new_run_dir(spark, "weather-kpi"), WEATHER_PARTITIONS)
     refresh_weather_kpis(store, facts(spark, data_dir), as_of, days_back)
-    return store.read("kpi_daily").where(F.col("route_id").isNull())
+    return store.read("kpi_daily").where(F.col("route_id").isNull()).select(*performance.KPI_COLUMNS)
 
 
 def run_weather_chain(store: Store, payloads: DataFrame, as_of: str) -> None:
@@ -89,13 +89,15 @@ def run_weather_chain(store: Store, payloads: DataFrame, as_of: str) -> None:
     the touched hours and the daily KPI window. Safe to repeat."""
     staged = payloads.select("id", "received_at", "source", "payload").withColumn("date", F.to_date("received_at"))
     store.insert_new("weather_staging", staged, ["id"])
-    store.append("quarantine", weather.quarantine_unparseable(payloads, "weather_payloads"))
+    store.insert_new("quarantine", weather.quarantine_unparseable(payloads, "weather_payloads"), ["source_table", "id", "reason"])
     merged = merge_observations_into(store, weather.parse_observations(payloads, as_of))
     store.insert_new("dim_time", dimensions.dim_time(merged, as_of, time_col="recorded_at"), ["time_key"])
     # rebuild the facts of touched hours from all stored observations of those hours
     hours = merged.select(F.date_trunc("hour", "recorded_at").alias("hour_ts")).distinct()
     hours = hours.withColumn("date", F.to_date("hour_ts"))
     obs = store.touched("weather_observations", hours)
+    if obs is None:  # nothing readable has arrived yet
+        return
     obs = obs.withColumn("hour_ts", F.date_trunc("hour", "recorded_at")).join(F.broadcast(hours), ["hour_ts", "date"], "left_semi")
     new_facts = weather.hourly_facts_from_observations(obs.drop("hour_ts")).withColumn("date", F.to_date("hour_ts"))
     store.merge("fact_weather_conditions", new_facts, ["location_code", "hour_ts"])

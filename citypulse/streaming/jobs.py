@@ -69,7 +69,7 @@ def vehicle_usage_stream(store: Store, source: DataFrame, dim_route: DataFrame,
     """Per batch: new calendar hours, then facts of unseen vehicle-hours."""
     def handle(batch: DataFrame, _: int) -> None:
         batch = batch.checkpoint(eager=True)
-        store.insert_new("dim_time", dimensions.dim_time(batch.where(F.col("latitude").isNotNull())), ["time_key"])
+        store.insert_new("dim_time", dimensions.dim_time(batch), ["time_key"])
         load_usage(store, batch, dim_route, dim_stop)
 
     run_stream(source, handle, store.path("_checkpoints/usage"))
@@ -88,7 +88,7 @@ def weather_facts_stream(store: Store, source: DataFrame, as_of: str, horizon_da
     observations, rebuild the facts of the touched hours."""
     def handle(batch: DataFrame, _: int) -> None:
         batch = batch.checkpoint(eager=True)
-        store.append("quarantine", weather.quarantine_unparseable(batch, "weather_payloads"))
+        store.insert_new("quarantine", weather.quarantine_unparseable(batch, "weather_payloads"), ["source_table", "id", "reason"])
         parsed = weather.parse_observations(batch, as_of).checkpoint(eager=True)
         state = store.read("weather_stream_state")
         carried = None if state is None else state.agg(F.max("max_recorded_at")).first()[0]
@@ -97,7 +97,10 @@ def weather_facts_stream(store: Store, source: DataFrame, as_of: str, horizon_da
         hours = merged.select(F.date_trunc("hour", "recorded_at").alias("hour_ts")).distinct().withColumn(
             "date", F.to_date("hour_ts")
         )
-        obs = store.touched("weather_observations", hours).withColumn("hour_ts", F.date_trunc("hour", "recorded_at"))
+        obs = store.touched("weather_observations", hours)
+        if obs is None:  # nothing readable has arrived yet
+            return
+        obs = obs.withColumn("hour_ts", F.date_trunc("hour", "recorded_at"))
         obs = obs.join(F.broadcast(hours), ["hour_ts", "date"], "left_semi").drop("hour_ts")
         facts = weather.hourly_facts_from_observations(obs).withColumn("date", F.to_date("hour_ts"))
         store.merge("fact_weather_conditions", facts, ["location_code", "hour_ts"])
