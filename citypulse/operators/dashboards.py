@@ -117,6 +117,22 @@ def weekday_vs_weekend(usage: DataFrame) -> DataFrame:
     )
 
 
+def period_comparison(usage: DataFrame, first: tuple[str, str], second: tuple[str, str]) -> DataFrame:
+    """Usage rows and distinct vehicles of each route in two date ranges (start
+    included, end not), with the relative change in rows. ``usage`` is a stored
+    table: the ranges filter its ``date`` partitions."""
+    d = F.col("date")
+    a, b = ((d >= F.lit(start).cast("date")) & (d < F.lit(end).cast("date")) for start, end in (first, second))
+    counts = usage.where(a | b).groupBy("route_id").agg(
+        F.count_if(a).alias("first_events"),
+        F.count_if(b).alias("second_events"),
+        F.countDistinct(F.when(a, F.col("vehicle_id"))).alias("first_vehicles"),
+        F.countDistinct(F.when(b, F.col("vehicle_id"))).alias("second_vehicles"),
+    )
+    before = F.col("first_events")
+    return counts.withColumn("change", F.when(before > 0, (F.col("second_events") - before) / before))
+
+
 def busiest_stops(usage: DataFrame, dim_stop: DataFrame, k: int = 10) -> DataFrame:
     """The k stops nearest to the most vehicle-hours, with coordinates."""
     per_stop = usage.where(F.col("stop_id").isNotNull()).groupBy("stop_id").agg(F.count(F.lit(1)).alias("events"))

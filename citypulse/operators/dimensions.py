@@ -7,7 +7,7 @@ are assigned once and never change (``assign_keys``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citypulse.functions import (
@@ -38,14 +38,11 @@ def _latest_row_per_load(staged: DataFrame, natural_key: str, payload_cols: list
     )
 
 
-def route_rows(staged_routes: DataFrame) -> DataFrame:
-    """One row per route of the staged loads: agency and valid_from from the
-    first load holding it, name and type from the latest one.
-
-    Name is the long name, or the short name when the long one is NULL ('' is
-    kept); the type is the text read as an integer and written back as text.
-    """
-    per_load = _latest_row_per_load(
+def routes_per_load(staged_routes: DataFrame) -> DataFrame:
+    """One row per route and load. Name is the long name, or the short name when
+    the long one is NULL ('' is kept); the type is the text read as an integer
+    and written back as text."""
+    return _latest_row_per_load(
         staged_routes.where(F.col("route_id").isNotNull()),
         "route_id",
         ["agency_id", "route_short_name", "route_long_name", "route_type"],
@@ -56,7 +53,12 @@ def route_rows(staged_routes: DataFrame) -> DataFrame:
         F.coalesce("route_long_name", "route_short_name").alias("route_name"),
         F.col("route_type").try_cast("int").cast("string").alias("route_type"),
     )
-    return per_load.groupBy("route_id").agg(
+
+
+def route_rows(staged_routes: DataFrame) -> DataFrame:
+    """One row per route of the staged loads: agency and valid_from from the
+    first load holding it, name and type from the latest one."""
+    return routes_per_load(staged_routes).groupBy("route_id").agg(
         F.min_by(F.struct("agency_id", "loaded_at"), F.col("loaded_at")).alias("first"),
         F.max_by(F.struct("route_name", "route_type"), F.col("loaded_at")).alias("last"),
     ).select(
@@ -69,6 +71,26 @@ def route_rows(staged_routes: DataFrame) -> DataFrame:
     )
 
 
+def route_versions(staged_routes: DataFrame) -> DataFrame:
+    """Versions of each route over the timetable loads: runs of consecutive
+    loads that hold it with the same agency, name and type. ``valid_to`` is the
+    date of the load that changed or dropped it, NULL for a current version."""
+    # one row per timetable load, so these windows are tiny
+    by_time = Window.orderBy("loaded_at")
+    loads = staged_routes.select("loaded_at").distinct().select(
+        "loaded_at", F.row_number().over(by_time).alias("load"), F.lead("loaded_at").over(by_time).alias("next_load")
+    )
+    attributes = F.struct("agency_id", "route_name", "route_type")
+    in_order = Window.partitionBy("route_id").orderBy("load")
+    goes_on = (F.lag("load").over(in_order) + 1 == F.col("load")) & F.lag(attributes).over(in_order).eqNullSafe(attributes)
+    rows = routes_per_load(staged_routes).join(loads, "loaded_at").withColumn("starts", F.when(goes_on, 0).otherwise(1))
+    return rows.withColumn("version", F.sum("starts").over(in_order).cast("int")).groupBy("route_id", "version").agg(
+        F.min_by(attributes, F.col("load")).alias("a"),
+        F.to_date(F.min("loaded_at")).alias("valid_from"),
+        F.to_date(F.max_by("next_load", "load")).alias("valid_to"),
+    ).select("route_id", "version", "a.agency_id", "a.route_name", "a.route_type", "valid_from", "valid_to")
+
+
 def unknown_route(spark: SparkSession) -> DataFrame:
     """The catch-all route that unmatched pings point to, with key 0."""
     return spark.createDataFrame(

@@ -7,10 +7,11 @@ so a route holding a large share of the rows is combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citypulse.functions import utc_date
+from citypulse.operators.dimensions import UNKNOWN_ROUTE
 
 HOURLY_COLUMNS = ["hour_ts", "route_id", "total_trips", "unique_vehicles", "avg_delay_seconds", "total_delay_seconds"]
 DAILY_COLUMNS = ["kpi_date", "route_id", "total_trips", "unique_vehicles", "avg_delay_seconds", "total_delay_seconds"]
@@ -73,6 +74,28 @@ def route_kpi_daily(daily: DataFrame, computed_at=None) -> DataFrame:
     )
 
 
+def delay_anomalies(performance: DataFrame, days: int = 7, least_hours: int = 24, limit: float = 3.0) -> DataFrame:
+    """Mean delay of each known route-hour in standard deviations from the
+    route's preceding ``days``. An hour is scored when that history has at
+    least ``least_hours`` hours with a delay, not all equal, and is an anomaly
+    beyond ``limit``. A route's window holds one row per hour of service."""
+    delay = F.col("avg_delay_seconds")
+    before = Window.partitionBy("route_id").orderBy(F.unix_seconds("hour_ts")).rangeBetween(-days * 86400, -1)
+    scored = performance.where(delay.isNotNull() & (F.col("route_id") != UNKNOWN_ROUTE)).select(
+        "hour_ts", "route_id", "avg_delay_seconds",
+        F.count(delay).over(before).alias("history_hours"),
+        (F.min(delay).over(before) < F.max(delay).over(before)).alias("varied"),
+        F.avg(delay).over(before).alias("mean"),
+        F.stddev_samp(delay).over(before).alias("deviation"),
+    )
+    z = F.col("z_score")
+    return (
+        scored.where((F.col("history_hours") >= least_hours) & F.col("varied"))
+        .withColumn("z_score", (delay - F.col("mean")) / F.col("deviation"))
+        .select("hour_ts", "route_id", "avg_delay_seconds", "history_hours", "z_score", (F.abs(z) > limit).alias("is_anomaly"))
+    )
+
+
 def load_summary(usage: DataFrame) -> DataFrame:
     """Per UTC date: facts, distinct routes (UNKNOWN counts), distinct hours
     and distinct non-NULL vehicles."""

@@ -6,22 +6,17 @@ micro-degrees so they are exact; ties go to the smallest stop_id.
 Grid search: the plane is cut into square cells of ``cell`` micro-degrees.
 Every stop is copied into the 3 x 3 block of cells around its own, and the
 copies are packed as one array per cell. A ping joins its own cell (one
-output row per ping, no pair rows, no shuffle when the cell table is
-broadcast) and takes ``array_min`` over (d2, stop_id) of the array. Any stop
-outside the block is more than ``cell`` away in one axis, so a best match
-with d2 <= cell^2 is the true nearest. Pings that are not settled that way
-(empty surroundings, (0, 0), far outside the city) are settled in the same
-pass by an exact branch and bound over coarse cells (``coarsen`` times
-larger): cells are visited nearest-bound first and skipped once their bound
-exceeds the best distance found; only those rows are joined to the coarse
-cell list.
-
-The stop table is a timetable dimension, bounded by a city's feed. Its cell
-arrays are broadcast only when the number of stop copies is below
-``broadcast_limit``. Above it the search runs as shuffle joins on the cell
-key (adaptive execution splits hot cells), level by level: each level
-multiplies the cell by ``coarsen`` and settles what it can, until the block
-spans every stop.
+output row per ping, no pair rows) and takes ``array_min`` over (d2, stop_id)
+of the array. Any stop outside the block is more than ``cell`` away in one
+axis, so a best match with d2 <= cell^2 is the true nearest. Pings that are
+not settled that way (empty surroundings, (0, 0), far outside the city) are
+settled in the same pass by an exact branch and bound over coarse cells
+(``coarsen`` times larger): cells are visited nearest-bound first and skipped
+once their bound exceeds the best distance found. Only those pings match the
+coarse cell list.
+
+The usable stops are written once and read back, so Spark knows their size and
+chooses the join: it broadcasts the cells of one city's timetable.
 """
 
 from __future__ import annotations
@@ -30,9 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citypulse.functions import to_micro_degrees
+from citypulse.session import new_run_dir
 
 DEFAULT_CELL = 5_000  # micro-degrees, about 550 m of latitude
-MAX_LEVELS = 8
 
 
 def stop_candidates(dim_stop: DataFrame) -> DataFrame:
@@ -91,37 +86,43 @@ def nearest_stop(
     lon_col: str = "longitude",
     cell: int = DEFAULT_CELL,
     coarsen: int = 8,
-    broadcast_limit: int = 2_000_000,
 ) -> DataFrame:
     """``pings`` with ``stop_id`` and ``distance_deg2`` of the nearest stop.
 
     Pings must have both coordinates; with no candidate stops both columns
     are NULL.
     """
-    # a fixed-size dimension: materialised once, counted before broadcasting
-    cands = stop_candidates(dim_stop).checkpoint(eager=True)
-    n_stops = cands.count()
-    base = pings.withColumn("__lat", to_micro_degrees(F.col(lat_col))).withColumn(
-        "__lon", to_micro_degrees(F.col(lon_col))
-    )
-    if n_stops == 0:
-        best = base.withColumn("__best", F.lit(None).cast("struct<d2:bigint,stop_id:string>"))
-    elif n_stops * 9 <= broadcast_limit:
-        best = _single_pass(base, cands, cell, n_stops, coarsen)
-    else:
-        best = _cascade(base, cands, cell, coarsen)
-    return best.select(
-        *pings.columns,
-        F.col("__best.stop_id").alias("stop_id"),
-        (F.col("__best.d2").cast("double") / F.lit(1e12)).alias("distance_deg2"),
+    spark = pings.sparkSession
+    folder = new_run_dir(spark, "stop-candidates")
+    stop_candidates(dim_stop).withColumn("far", F.lit(True)).write.parquet(folder)
+    stops = spark.read.parquet(folder)
+    lat, lon = F.col("__lat"), F.col("__lon")
+    settled = F.coalesce(F.col("__near.d2") <= F.lit(cell * cell), F.lit(False))
+    return (
+        pings.withColumn("__lat", to_micro_degrees(F.col(lat_col)))
+        .withColumn("__lon", to_micro_degrees(F.col(lon_col)))
+        .withColumn("cell_i", _cell(lat, cell))
+        .withColumn("cell_j", _cell(lon, cell))
+        .join(cell_arrays(stops, cell), ["cell_i", "cell_j"], "left")
+        .withColumn("__near", _best(F.col("stops"), lat, lon))
+        .drop("stops", "cell_i", "cell_j")
+        # NULL for settled pings, which therefore match no coarse cells
+        .withColumn("far", F.when(~settled, F.lit(True)))
+        .join(coarse_cells(stops, cell * coarsen), "far", "left")
+        .withColumn("__best", F.when(settled, F.col("__near")).otherwise(_pruned_best(F.col("cells"), lat, lon)))
+        .select(
+            *pings.columns,
+            F.col("__best.stop_id").alias("stop_id"),
+            (F.col("__best.d2").cast("double") / F.lit(1e12)).alias("distance_deg2"),
+        )
     )
 
 
 def coarse_cells(cands: DataFrame, size: int) -> DataFrame:
     """One row: every occupied cell of ``size`` as its integer bounds and its
-    stops. Bounded by the stop table."""
+    stops, keyed ``far``. Bounded by the stop table."""
     ci, cj = _cell(F.col("s_lat"), size), _cell(F.col("s_lon"), size)
-    per_cell = cands.groupBy(ci.alias("ci"), cj.alias("cj")).agg(
+    per_cell = cands.groupBy("far", ci.alias("ci"), cj.alias("cj")).agg(
         F.collect_list(F.struct("s_lat", "s_lon", "stop_id")).alias("stops")
     )
     cell = F.struct(
@@ -129,7 +130,7 @@ def coarse_cells(cands: DataFrame, size: int) -> DataFrame:
         (F.col("cj") * size).alias("lon0"), (F.col("cj") * size + (size - 1)).alias("lon1"),
         F.col("stops"),
     )
-    return per_cell.agg(F.collect_list(cell).alias("cells"))
+    return per_cell.groupBy("far").agg(F.collect_list(cell).alias("cells"))
 
 
 def _pruned_best(cells: Column, lat: Column, lon: Column) -> Column:
@@ -151,59 +152,3 @@ def _pruned_best(cells: Column, lat: Column, lon: Column) -> Column:
             F.least(acc, _best(c["stops"], lat, lon))
         ),
     )
-
-
-def _single_pass(base: DataFrame, cands: DataFrame, cell: int, n_stops: int, coarsen: int) -> DataFrame:
-    """Broadcast cell arrays, then one projection. Pings the grid does not
-    settle get the exact branch-and-bound search over coarse cells: a second
-    broadcast join attaches the (bounded) coarse cell list, keyed so that
-    only unsettled pings match it; settled pings carry a NULL key and pay
-    nothing."""
-    arrays = F.broadcast(cell_arrays(cands, cell))
-    # keyed on the stop count, a value only unsettled pings carry
-    coarse = F.broadcast(coarse_cells(cands, cell * coarsen).withColumn("__g", F.lit(n_stops)))
-    lat, lon = F.col("__lat"), F.col("__lon")
-    settled = F.coalesce(F.col("__grid.d2") <= F.lit(cell * cell), F.lit(False))
-    return (
-        base.withColumn("cell_i", _cell(lat, cell))
-        .withColumn("cell_j", _cell(lon, cell))
-        .join(arrays, ["cell_i", "cell_j"], "left")
-        .withColumn("__grid", _best(F.col("stops"), lat, lon))
-        .drop("stops", "cell_i", "cell_j")
-        .withColumn("__g", F.when(~settled, F.lit(n_stops)))
-        .join(coarse, "__g", "left")
-        .withColumn("__best", F.when(settled, F.col("__grid")).otherwise(_pruned_best(F.col("cells"), lat, lon)))
-        .drop("cells", "__g", "__grid")
-    )
-
-
-def _cascade(base: DataFrame, cands: DataFrame, cell: int, coarsen: int) -> DataFrame:
-    """Shuffle-join levels for stop tables too large to broadcast. Each level
-    settles what it can; the rest moves to the next, coarser one. The final
-    level's block spans the whole coordinate range, so it always settles."""
-    sizes = [cell]
-    while len(sizes) < MAX_LEVELS and sizes[-1] < 2_000_000_000:
-        sizes.append(sizes[-1] * coarsen)
-    parts = []
-    pending = base
-    for level, size in enumerate(sizes):
-        lat, lon = F.col("__lat"), F.col("__lon")
-        best = (
-            pending.withColumn("cell_i", _cell(lat, size))
-            .withColumn("cell_j", _cell(lon, size))
-            .join(cell_arrays(cands, size), ["cell_i", "cell_j"], "left")
-            .withColumn("__best", _best(F.col("stops"), lat, lon))
-            .drop("stops", "cell_i", "cell_j")
-        )
-        if level == len(sizes) - 1:
-            parts.append(best)
-            break
-        # materialise the level so the next one does not recompute it
-        best = best.checkpoint(eager=True)
-        ok = F.coalesce(F.col("__best.d2") <= F.lit(size * size), F.lit(False))
-        parts.append(best.where(ok))
-        pending = best.where(~ok).drop("__best")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -9,7 +9,7 @@ broadcast joins against bounded timetable dimensions and add no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citypulse.functions import hour_start, normalize_route
@@ -107,6 +107,27 @@ def nearest_stop_match(pings: DataFrame, dim_stop: DataFrame) -> DataFrame:
     return nearest_stop(located, dim_stop).select("ping_id", "stop_id", "distance_deg2")
 
 
+def stop_visits(pings: DataFrame, dim_stop: DataFrame, reach: float = 0.001, most_minutes: int = 30) -> DataFrame:
+    """Visits of known vehicles to stops. A ping is at its nearest stop when
+    that is within ``reach`` degrees. A visit is a run of a vehicle's pings at
+    one stop, neighbours at most ``most_minutes`` apart; a ping elsewhere ends it."""
+    known = located_pings(pings).where(F.col("vehicle_id") != "")
+    near = nearest_stop(known.select("id", "vehicle_id", "recorded_at", "latitude", "longitude"), dim_stop)
+    at = near.select(
+        "id", "vehicle_id", "recorded_at", F.when(F.col("distance_deg2") <= reach**2, F.col("stop_id")).alias("stop_id")
+    )
+    in_order = Window.partitionBy("vehicle_id").orderBy("recorded_at", "id")
+    gap = F.unix_micros("recorded_at") - F.unix_micros(F.lag("recorded_at").over(in_order))
+    stays = F.lag("stop_id").over(in_order).eqNullSafe(F.col("stop_id")) & (gap <= most_minutes * 60_000_000)
+    runs = at.withColumn("starts", F.when(stays, 0).otherwise(1)).withColumn("visit", F.sum("starts").over(in_order))
+    return runs.where(F.col("stop_id").isNotNull()).groupBy("vehicle_id", "visit", "stop_id").agg(
+        F.min_by("id", F.struct("recorded_at", "id")).alias("first_ping_id"),
+        F.min("recorded_at").alias("arrived_at"),
+        F.max("recorded_at").alias("last_seen_at"),
+        F.count(F.lit(1)).alias("pings"),
+    ).select("first_ping_id", "vehicle_id", "stop_id", "arrived_at", "last_seen_at", "pings")
+
+
 def transport_events(pings: DataFrame, dim_stop: DataFrame, loaded_at=None, source_system: str = "NVT_REALTIME") -> DataFrame:
     """Cleaned raw transport layer at poll grain: normalised route ('' for
     NULL), nearest stop, and the vehicle's own report time (NULL when 0)."""

@@ -28,19 +28,24 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self.partitions = dict(partitions or {})
+        self.schemas = {}  # of the tables written, as an empty partitioned table has no file to tell it
         checkpoint_dir(spark)  # lineage cuts need the shared checkpoint folder
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def read(self, name: str) -> DataFrame | None:
+        """The stored table, or None if it was never written."""
         try:
             return self.spark.read.parquet(self.path(name))
-        except AnalysisException:
-            return None
+        except AnalysisException as e:
+            if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return self.spark.createDataFrame([], self.schemas[name]) if name in self.schemas else None
 
     def _write(self, name: str, df: DataFrame, mode: str) -> None:
         part = self.partitions.get(name)
+        self.schemas[name] = df.schema
         w = df.write.mode(mode)
         if part:
             w = w.partitionBy(part).option("partitionOverwriteMode", "dynamic")
@@ -81,9 +86,19 @@ class Store:
 
     def replace(self, name: str, rows: DataFrame, predicate: Column) -> DataFrame:
         """Delete stored rows matching ``predicate`` and insert ``rows``.
-        Partitions left empty by the delete are rewritten empty, not kept."""
-        stored = self.read(name)
-        return self.overwrite_all(name, replace_where(stored, rows, predicate))
+
+        Only partitions that lose or gain rows are rewritten. When one of them
+        is left empty the whole table is, since only that removes it."""
+        stored, part = self.read(name), self.partitions.get(name)
+        if stored is None or not part:
+            return self.overwrite(name, replace_where(stored, rows, predicate))
+        dates = stored.where(predicate).select(part).unionByName(rows.select(part)).distinct()
+        changed = {r[0] for r in dates.collect()}
+        state = replace_where(stored.where(F.col(part).isin(changed)), rows, predicate).checkpoint(eager=True)
+        if changed - {r[0] for r in state.select(part).distinct().collect()}:
+            return self.overwrite_all(name, replace_where(stored, rows, predicate))
+        self._write(name, state, "overwrite")
+        return state
 
     def overwrite_all(self, name: str, state: DataFrame) -> DataFrame:
         """Rewrite the whole table (static overwrite, so empty partitions go)."""

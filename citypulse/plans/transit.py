@@ -110,9 +110,10 @@ def transport_events_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("transport_events").drop("date")
 
 
-def load_usage(store: Store, pings: DataFrame, dim_route: DataFrame, dim_stop: DataFrame) -> None:
+def load_usage(store: Store, pings: DataFrame, dim_route: DataFrame, dim_stop: DataFrame | None) -> None:
     """Append facts of unseen vehicle-hours to the usage table, in one job:
-    only the date partitions the pings touch are read back for the check."""
+    only the date partitions the pings touch are read back for the check.
+    Without ``dim_stop`` the facts have no stop."""
     pings = pings.withColumn("date", F.to_date(F.date_trunc("hour", "recorded_at")))
     stored = store.touched("fact_transport_usage", pings)
     new = usage.transport_usage(pings, dim_route, dim_stop, stored).withColumn("date", F.to_date("hour_ts"))
@@ -120,18 +121,32 @@ def load_usage(store: Store, pings: DataFrame, dim_route: DataFrame, dim_stop: D
     store.append("fact_transport_usage", new.sortWithinPartitions("date", "hour_ts", "route_id"))
 
 
+def stale_hours(store: Store, dates: DataFrame) -> DataFrame:
+    """Hours of the given dates whose stored performance does not count every
+    stored fact. Facts are only ever added, so these are the hours with new
+    facts, also those of a run that stopped before its performance was written."""
+    hour = ["hour_ts", "date"]
+    counted = store.touched("fact_transport_usage", dates).groupBy(*hour).agg(F.count(F.lit(1)).alias("trips"))
+    current = store.touched("fact_route_performance", dates)
+    if current is not None:
+        known = current.groupBy(*hour).agg(F.sum("total_trips").alias("trips"))
+        counted = counted.join(known, [*hour, "trips"], "left_anti")
+    return counted.select(*hour)
+
+
 def refresh_hourly_performance(store: Store, touched: DataFrame) -> None:
-    """Recompute route performance of the touched hours (``hour_ts``,
-    ``date``) from all stored facts of those hours, and upsert it: other
+    """Recompute route performance of the hours with new facts, among the dates
+    of ``touched``, from all stored facts of those hours, and upsert it: other
     hours of the same date partitions are kept as stored."""
-    # distinct hours of one batch: at most 24 per day it spans
-    hours = touched.select("hour_ts", "date").distinct().checkpoint(eager=True)
-    stored = store.touched("fact_transport_usage", hours)
-    if stored is None:
+    dates = touched.select("date").distinct().checkpoint(eager=True)
+    # at most 24 hours for each date
+    hours = stale_hours(store, dates).checkpoint(eager=True)
+    current = store.touched("fact_route_performance", hours)
+    if current is not None and hours.isEmpty():
         return
+    stored = store.touched("fact_transport_usage", hours)
     facts = stored.join(F.broadcast(hours), ["hour_ts", "date"], "left_semi")
     perf = performance.route_performance_hourly(facts).withColumn("date", F.to_date("hour_ts"))
-    current = store.touched("fact_route_performance", hours)
     if current is None:
         store.overwrite("fact_route_performance", perf)
         return
@@ -225,16 +240,30 @@ def route_kpi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark, new_run_dir(spark, "kpi"), USAGE_PARTITIONS)
     daily = performance.route_performance_daily(usage_facts(spark, data_dir))
     rows = performance.route_kpi_daily(daily).checkpoint(eager=True)
-    dates = rows.select("kpi_date").distinct()
-    stored = store.read("kpi_daily")
-    if stored is None:
-        store.overwrite("kpi_daily", rows)
-    else:
-        refreshed = stored.join(F.broadcast(dates.withColumn("__r", F.lit(True))), "kpi_date", "left")
-        keep = refreshed.where(~(F.coalesce(F.col("__r"), F.lit(False)) & F.col("route_id").isNotNull())).drop("__r")
-        store.overwrite_all("kpi_daily", keep.unionByName(rows))
+    refreshed = [r[0] for r in rows.select("kpi_date").distinct().collect()]
+    store.replace("kpi_daily", rows, F.col("kpi_date").isin(refreshed) & F.col("route_id").isNotNull())
     return store.read("kpi_daily").select(*performance.KPI_COLUMNS).where(F.col("route_id").isNotNull())
 
 
+def delay_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route-hour's delay scored against the route's week before it."""
+    return performance.delay_anomalies(hourly_performance(spark, data_dir))
+
+
+def stop_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each vehicle reached a stop and when it was last seen there."""
+    use_utc(spark)
+    return usage.stop_visits(read_table(spark, data_dir, "vehicle_pings"), stop_dim(spark, data_dir))
+
+
+def route_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions of every route over the timetable loads, stored apart from the
+    route dimension, which only knows the latest."""
+    use_utc(spark)
+    store = Store(spark, new_run_dir(spark, "route-versions"))
+    store.overwrite("route_versions", dimensions.route_versions(read_table(spark, data_dir, "gtfs_routes")))
+    return store.read("route_versions")
+
+
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.load_summary(usage_facts(spark, data_dir))

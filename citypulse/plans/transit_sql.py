@@ -147,3 +147,60 @@ SELECT CAST(epoch(ts) // 3600 AS BIGINT) AS time_key, ts, CAST(ts AS DATE) AS da
        CAST(year(ts) AS SMALLINT) AS year, dayofweek(ts) IN (0, 6) AS is_weekend, false AS is_holiday
 FROM hours
 """
+
+DELAY_ANOMALY_ALERTS_SQL = f"""
+WITH hours AS (
+  SELECT * FROM ({ROUTE_PERFORMANCE_HOURLY_SQL}) WHERE avg_delay_seconds IS NOT NULL AND route_id <> 'UNKNOWN'
+), scored AS (
+  SELECT h.hour_ts, h.route_id, h.avg_delay_seconds, count(*) AS history_hours,
+         (h.avg_delay_seconds - avg(b.avg_delay_seconds)) / nullif(stddev_samp(b.avg_delay_seconds), 0) AS z_score
+  FROM hours h JOIN hours b
+    ON b.route_id = h.route_id AND b.hour_ts >= h.hour_ts - INTERVAL 7 DAY AND b.hour_ts < h.hour_ts
+  GROUP BY h.hour_ts, h.route_id, h.avg_delay_seconds
+  HAVING count(*) >= 24 AND min(b.avg_delay_seconds) < max(b.avg_delay_seconds)
+)
+SELECT *, abs(z_score) > 3 AS is_anomaly FROM scored
+"""
+
+STOP_VISITS_SQL = f"""
+WITH at_stop AS (
+  SELECT p.id, p.vehicle_id, p.recorded_at, CASE WHEN round(n.distance_deg2 * 1e12) <= 1000000 THEN n.stop_id END AS stop_id
+  FROM vehicle_pings p JOIN ({NEAREST_STOP_MATCH_SQL}) n ON n.ping_id = p.id
+  WHERE p.vehicle_id <> ''
+), marked AS (
+  SELECT *, CASE WHEN lag(stop_id) OVER w IS NOT DISTINCT FROM stop_id
+                  AND recorded_at - lag(recorded_at) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+  FROM at_stop WINDOW w AS (PARTITION BY vehicle_id ORDER BY recorded_at, id)
+), runs AS (
+  SELECT *, sum(starts) OVER (PARTITION BY vehicle_id ORDER BY recorded_at, id) AS visit FROM marked
+)
+SELECT arg_min(id, (recorded_at, id)) AS first_ping_id, vehicle_id, stop_id,
+       min(recorded_at) AS arrived_at, max(recorded_at) AS last_seen_at, count(*) AS pings
+FROM runs WHERE stop_id IS NOT NULL GROUP BY vehicle_id, visit, stop_id
+"""
+
+ROUTE_VERSION_HISTORY_SQL = """
+WITH loads AS (
+  SELECT loaded_at, row_number() OVER (ORDER BY loaded_at) AS load, lead(loaded_at) OVER (ORDER BY loaded_at) AS next_load
+  FROM (SELECT DISTINCT loaded_at FROM gtfs_routes)
+), held AS (
+  SELECT route_id, load, loaded_at, agency_id, coalesce(route_long_name, route_short_name) AS route_name,
+         CAST(try_cast(route_type AS INTEGER) AS VARCHAR) AS route_type
+  FROM gtfs_routes JOIN loads USING (loaded_at) WHERE route_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY route_id, loaded_at ORDER BY row_id DESC) = 1
+), marked AS (
+  SELECT *, CASE WHEN lag(load) OVER w = load - 1
+                  AND lag(agency_id) OVER w IS NOT DISTINCT FROM agency_id
+                  AND lag(route_name) OVER w IS NOT DISTINCT FROM route_name
+                  AND lag(route_type) OVER w IS NOT DISTINCT FROM route_type THEN 0 ELSE 1 END AS starts
+  FROM held WINDOW w AS (PARTITION BY route_id ORDER BY load)
+), versions AS (
+  SELECT *, sum(starts) OVER (PARTITION BY route_id ORDER BY load) AS version FROM marked
+), spans AS (
+  SELECT route_id, version, any_value(agency_id) AS agency_id, any_value(route_name) AS route_name,
+         any_value(route_type) AS route_type, min(loaded_at) AS since, max(load) AS load
+  FROM versions GROUP BY route_id, version
+)
+SELECT route_id, version, agency_id, route_name, route_type, CAST(since AS DATE) AS valid_from, CAST(next_load AS DATE) AS valid_to
+FROM spans JOIN loads USING (load)
+"""

@@ -7,13 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citypulse.operators import dashboards, dimensions
 from citypulse.plans.defaults import DEFAULT_AS_OF, DEFAULT_TARGET_DATE
-from citypulse.plans.transit import hourly_performance, materialised_usage, route_dim, stop_dim, usage_facts
-from citypulse.session import use_utc
+from citypulse.plans.store import Store
+from citypulse.plans.transit import (
+    USAGE_PARTITIONS,
+    hourly_performance,
+    load_usage,
+    materialised_usage,
+    route_dim,
+    stop_dim,
+    usage_facts,
+)
+from citypulse.session import new_run_dir, use_utc
 from citypulse.sources.tables import read_table
 
 # Week drilled into by the route slice: Monday 2026-03-09 up to Monday 2026-03-16.
 SLICE_START = "2026-03-09"
 SLICE_END = "2026-03-16"
+# Weeks compared with each other.
+FIRST_WEEK = ("2026-03-09", "2026-03-16")
+SECOND_WEEK = ("2026-03-16", "2026-03-23")
 
 
 def active_vehicles_now(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +65,16 @@ def weekday_vs_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.weekday_vs_weekend(usage_facts(spark, data_dir))
 
 
+def period_comparison(
+    spark: SparkSession, data_dir: str, first: tuple[str, str] = FIRST_WEEK, second: tuple[str, str] = SECOND_WEEK
+) -> DataFrame:
+    """Each route's usage in two date ranges, read from the stored usage facts."""
+    use_utc(spark)
+    store = Store(spark, new_run_dir(spark, "periods"), USAGE_PARTITIONS)
+    load_usage(store, read_table(spark, data_dir, "vehicle_pings"), route_dim(spark, data_dir), None)
+    return dashboards.period_comparison(store.read("fact_transport_usage"), first, second)
+
+
 def busiest_stops(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return dashboards.busiest_stops(usage_facts(spark, data_dir, with_stops=True), stop_dim(spark, data_dir), k)
 

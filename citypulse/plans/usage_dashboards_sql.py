@@ -62,6 +62,18 @@ SELECT e.is_weekend, e.hour, e.events, days.days, e.events / days.days AS avg_ev
 FROM e JOIN days USING (is_weekend)
 """
 
+PERIOD_COMPARISON_SQL = "WITH " + _USAGE + """,
+weeks AS (
+  SELECT route_id, vehicle_id, hour_ts < TIMESTAMP '2026-03-16' AS earlier FROM usage
+  WHERE hour_ts >= TIMESTAMP '2026-03-09' AND hour_ts < TIMESTAMP '2026-03-23'
+)
+SELECT route_id, count(*) FILTER (earlier) AS first_events, count(*) FILTER (NOT earlier) AS second_events,
+       count(DISTINCT vehicle_id) FILTER (earlier) AS first_vehicles,
+       count(DISTINCT vehicle_id) FILTER (NOT earlier) AS second_vehicles,
+       (count(*) FILTER (NOT earlier) - count(*) FILTER (earlier)) / nullif(count(*) FILTER (earlier), 0) AS change
+FROM weeks GROUP BY route_id
+"""
+
 BUSIEST_STOPS_SQL = "WITH " + _USAGE + """,
 s AS (SELECT stop_id, count(*) AS events FROM usage WHERE stop_id IS NOT NULL GROUP BY 1
       ORDER BY events DESC, stop_id LIMIT 10)

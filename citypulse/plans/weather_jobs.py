@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citypulse.functions import convert_speed
 from citypulse.operators import correlation, dimensions, performance, weather
 from citypulse.plans.defaults import DEFAULT_AS_OF, DEFAULT_TARGET_DATE
 from citypulse.plans.store import Store
@@ -68,12 +69,7 @@ def refresh_weather_kpis(store: Store, fact_rows: DataFrame, as_of: str, days_ba
     dates; route KPI rows and older dates stay."""
     rows = weather.weather_kpi_daily(fact_rows, as_of, days_back).checkpoint(eager=True)
     start = F.date_sub(F.to_date(F.lit(as_of).cast("timestamp")), days_back)
-    stored = store.read("kpi_daily")
-    if stored is None:
-        store.overwrite_all("kpi_daily", rows)
-    else:
-        in_window = (F.col("kpi_date") >= start) & F.col("route_id").isNull() & F.col("stop_id").isNull()
-        store.overwrite_all("kpi_daily", stored.where(~in_window).unionByName(rows))
+    store.replace("kpi_daily", rows, (F.col("kpi_date") >= start) & F.col("route_id").isNull() & F.col("stop_id").isNull())
     return rows
 
 
@@ -112,6 +108,17 @@ def weather_hourly_chain(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
     return store.read("fact_weather_conditions").select("hour_ts", *weather.MEASURES, "weather_code")
 
 
+def wind_speed_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every measured wind speed read as km/h and given in m/s, and the reverse:
+    sources differ in the unit they send."""
+    wind = F.col("wind_speed_ms")
+    return read_table(spark, data_dir, "weather_readings").where(wind.isNotNull()).select(
+        "observation_id",
+        convert_speed(wind, "km/h", "m/s", precision=6).alias("speed_ms"),
+        convert_speed(wind, "m/s", "km/h").alias("speed_kmh"),
+    )
+
+
 # --- dashboards --------------------------------------------------------------------
 
 def current_weather(spark: SparkSession, data_dir: str) -> DataFrame:

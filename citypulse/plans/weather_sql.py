@@ -149,3 +149,11 @@ SELECT date_trunc('hour', recorded_at) AS hour_ts, temperature_c, humidity_pct,
 FROM merged
 QUALIFY row_number() OVER (PARTITION BY location_code, date_trunc('hour', recorded_at) ORDER BY recorded_at DESC) = 1
 """
+
+# whole hundredths, so that halves round away from zero exactly
+WIND_SPEED_UNITS_SQL = """
+SELECT observation_id,
+       sign(v) * ((abs(v) * 20 + 36) // 72) / 100.0 AS speed_ms,
+       sign(v) * ((abs(v) * 36 + 5) // 10) / 100.0 AS speed_kmh
+FROM (SELECT observation_id, CAST(wind_speed_ms * 100 AS BIGINT) AS v FROM weather_readings WHERE wind_speed_ms IS NOT NULL)
+"""

@@ -70,20 +70,29 @@ def gtfs_archive_scan(spark: SparkSession, path_glob: str, member: str = "routes
     return rows.withColumn("loaded_at", F.to_timestamp("loaded_at"))
 
 
-def gtfs_csv_stage(spark: SparkSession, path: str, fields: Sequence[str], loaded_at=None) -> DataFrame:
-    """A plain (unzipped) ``routes.txt`` / ``stops.txt`` file as staging
-    rows, all fields text, with the same empty/NULL distinction."""
-    df = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("nullValue", "\u0000")
-        .option("emptyValue", "")
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
-    stamp = F.current_timestamp() if loaded_at is None else F.lit(loaded_at).cast("timestamp")
-    present = set(df.columns)
-    return df.select(
-        stamp.alias("loaded_at"),
-        *[(F.col(f) if f in present else F.lit(None).cast("string")).alias(f) for f in fields],
+def _file_rows(fields: Sequence[str]):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"], strict=True):
+                *_, folder, name = path.split("/")
+                rows = parse_csv_text(bytes(content).decode("utf-8"), fields)
+                yield pd.DataFrame([[name, folder, *rec] for rec in rows], columns=["file_name", "loaded_at", *fields], dtype=object)
+    return run
+
+
+def gtfs_file_scan(spark: SparkSession, root: str, fields: Sequence[str] = (*ROUTE_FIELDS, *STOP_FIELDS)) -> DataFrame:
+    """One row per data line of every plain ``routes.txt`` and ``stops.txt``
+    below ``root``, with ``file_name``, ``loaded_at`` and the fields as text.
+
+    Each load has a folder named for its UTC time, such as
+    ``20260227T020000.000000``. Folders may lack either file, and headers may
+    differ between files."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "{routes,stops}.txt")
+        .option("recursiveFileLookup", True)
+        .load(root)
     )
+    schema = ", ".join(f"{c} string" for c in ("file_name", "loaded_at", *fields))
+    rows = files.select("path", "content").mapInPandas(_file_rows(list(fields)), schema)
+    return rows.withColumn("loaded_at", F.to_timestamp("loaded_at", "yyyyMMdd'T'HHmmss.SSSSSS"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import oracle
 from citypulse.operators import dimensions, performance, weather
-from citypulse.plans import forecasting, transit, usage_dashboards
+from citypulse.plans import forecasting, transit, transit_sql, usage_dashboards
 from citypulse.plans.ingest import INGEST_PARTITIONS, sweep
 from citypulse.plans.store import Store
 from citypulse.plans.weather_jobs import refresh_weather_kpis
@@ -36,6 +36,10 @@ def test_next_day_forecast_quality_and_rerun(spark):
     feats = forecasting.forecast_features(spark, folder).toPandas()
     assert len(preds) == len(feats) and (preds.predicted_trips >= 0).all()
     assert set(preds.model_version) == {"rf_v2"}
+    training = forecasting.training_set_prepare(spark, folder).select("label", "unique_vehicles").toPandas()
+    assert preds.predicted_trips.max() <= training.label.max() and preds.predicted_trips.nunique() > 1
+    single = preds.merge(feats[feats.unique_vehicles == 1], on=["forecast_date", "route_id", "hour"])
+    assert abs(single.predicted_trips.median() - training.label[training.unique_vehicles == 1].median()) <= 3
     merged = preds.merge(feats, on=["forecast_date", "route_id", "hour"])
     assert merged[["predicted_trips", "unique_vehicles"]].rank().corr().iloc[0, 1] >= 0.5
     assert not preds.duplicated(["forecast_date", "route_id", "hour"]).any()
@@ -95,3 +99,36 @@ def test_weather_type_keys_are_stable(spark):
     assert len(set(got.values())) == len(got) and min(got.values()) > 0
     observed = {r[0] for r in readings.select("weather_code").where("weather_code is not null").distinct().collect()}
     assert set(got) == observed
+
+
+def _files(folder):
+    return {os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+
+def test_only_hours_with_new_facts_are_recomputed(spark, tmp_path):
+    folder = oracle.data_dir("sf0.001")
+    store = Store(spark, str(tmp_path / "w"), transit.USAGE_PARTITIONS)
+    pings = read_table(spark, folder, "vehicle_pings")
+    routes = transit.route_dim(spark, folder)
+    early = pings.where("recorded_at < '2026-03-10 12:00:00'")
+    transit.load_usage(store, early, routes, None)
+    transit.refresh_hourly_performance(store, transit.batch_hours(early))
+    path = store.path("fact_route_performance")
+    before = _files(path)
+    transit.refresh_hourly_performance(store, transit.batch_hours(early))
+    assert _files(path) == before
+    # facts stored by a run that stopped before its performance was written
+    transit.load_usage(store, pings, routes, None)
+    transit.refresh_hourly_performance(store, transit.batch_hours(pings))
+    assert {f for f in before if "date=2026-03-05" in f} <= _files(path)
+    assert oracle.compare(store.read("fact_route_performance").select(*performance.HOURLY_COLUMNS),
+                          transit_sql.ROUTE_PERFORMANCE_HOURLY_SQL, folder) > 0
+
+
+def test_jobs_without_rows_return_empty_tables(spark, tmp_path):
+    folder = oracle.data_dir("sf0.001")
+    store = Store(spark, str(tmp_path / "w"), transit.USAGE_PARTITIONS)
+    none = read_table(spark, folder, "vehicle_pings").where("id < 0")
+    transit.load_usage(store, none, transit.route_dim(spark, folder), None)
+    transit.refresh_hourly_performance(store, transit.batch_hours(none))
+    assert store.read("fact_transport_usage").isEmpty() and store.read("fact_route_performance").isEmpty()

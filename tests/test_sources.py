@@ -13,7 +13,7 @@ import oracle
 from citypulse.functions import convert_speed
 from citypulse.operators import dimensions
 from citypulse.operators.tables import recent_rows
-from citypulse.sources.gtfs import ROUTE_FIELDS, gtfs_csv_stage
+from citypulse.sources.gtfs import gtfs_file_scan
 from citypulse.sources.payloads import weather_payload_stage
 from citypulse.sources.tables import read_table
 from citypulse.sources.training import training_csv_scan
@@ -39,13 +39,16 @@ def test_training_export_round_trips_through_csv(spark, tmp_path):
 
 
 def test_timetable_csv_keeps_empty_and_missing_fields_apart(spark, tmp_path):
-    path = tmp_path / "routes.txt"
-    path.write_text('route_id,agency_id,route_short_name,route_long_name,route_type\n'
+    folder = tmp_path / "20260227T020000.000000"
+    folder.mkdir()
+    (folder / "notes.txt").write_text("not a timetable")
+    (folder / "routes.txt").write_text('route_id,agency_id,route_short_name,route_long_name,route_type\n'
                     '"1","A1","1","",3\n'
-                    '"2",,"2","Say ""hi"" Line",0\n', encoding="utf-8")
-    rows = {r["route_id"]: r for r in gtfs_csv_stage(spark, str(path), ROUTE_FIELDS, h.LOAD1).collect()}
+                    '"2",,"2","Say ""hi""\nLine",0\n', encoding="utf-8")
+    rows = {r["route_id"]: r for r in gtfs_file_scan(spark, str(tmp_path)).collect()}
     assert rows["1"]["route_long_name"] == "" and rows["2"]["agency_id"] is None
-    assert rows["2"]["route_long_name"] == 'Say "hi" Line' and rows["1"]["route_color"] is None
+    assert rows["2"]["route_long_name"] == 'Say "hi"\nLine' and rows["1"]["route_color"] is None
+    assert len(rows) == 2 and {(r["file_name"], r["loaded_at"], r["stop_id"]) for r in rows.values()} == {("routes.txt", h.LOAD1, None)}
 
 
 def test_speed_conversion(spark):

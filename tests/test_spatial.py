@@ -1,5 +1,5 @@
 """Nearest-stop search: hand-made edge cases, and equality with an
-exhaustive search on random points for both execution paths."""
+exhaustive search on random points, with and without broadcast cells."""
 
 from decimal import Decimal
 
@@ -65,8 +65,8 @@ def _brute(pings, stops):
     return out
 
 
-@pytest.mark.parametrize("broadcast_limit", [2_000_000, 1])
-def test_grid_search_equals_exhaustive_search(spark, broadcast_limit):
+@pytest.mark.parametrize(("cell", "coarsen", "broadcast"), [(5_000, 8, True), (5_000, 8, False), (700, 2, True), (90_000, 3, True)])
+def test_grid_search_equals_exhaustive_search(spark, cell, coarsen, broadcast):
     rng = np.random.default_rng(7)
     stop_rows = [(f"S{i:04d}", int(rng.integers(47_350_000, 47_650_000)), int(rng.integers(18_900_000, 19_300_000)))
                  for i in range(300)]
@@ -76,7 +76,16 @@ def test_grid_search_equals_exhaustive_search(spark, broadcast_limit):
     ping_rows += [(1000, 0, 0), (1001, 48_500_000, 19_000_000), (1002, stop_rows[0][1], stop_rows[0][2])]
     stops = _stops(spark, [(s, as_dec(a), as_dec(b)) for s, a, b in stop_rows])
     pings = _pings(spark, [(i, as_dec(a), as_dec(b)) for i, a, b in ping_rows])
-    got = _result(nearest_stop(pings, stops, broadcast_limit=broadcast_limit))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit if broadcast else "-1")
+    try:
+        found = nearest_stop(pings, stops, cell=cell, coarsen=coarsen)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        got = _result(found)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+    assert ("BroadcastHashJoin" in plan) == broadcast
     want = _brute(ping_rows, stop_rows)
     for pid, (d2, sid) in want.items():
         assert got[pid][0] == sid, pid
