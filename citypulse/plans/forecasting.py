@@ -7,6 +7,7 @@ model trained once serves every nightly run.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +16,13 @@ from citypulse.plans.defaults import DEFAULT_TARGET_DATE
 from citypulse.plans.store import Store
 from citypulse.plans.transit import hourly_performance, route_dim
 from citypulse.plans.weather_jobs import facts as weather_facts
-from citypulse.session import new_run_dir, use_utc
+from citypulse.session import checkpoint_dir, new_run_dir, use_utc
 from citypulse.sources.tables import read_table
 
+# Dates of the training export, and the first one that retraining only tests on.
+EXPORT_START = "2026-03-16"
+RETRAIN_TEST_START = "2026-03-23"
+
 
 def forecast_features(spark: SparkSession, data_dir: str, target_date: str = DEFAULT_TARGET_DATE) -> DataFrame:
     history = dashboards.route_history_profile(hourly_performance(spark, data_dir), target_date)
@@ -66,18 +71,58 @@ def publish(store: Store, scored: DataFrame) -> None:
                 ["predicted_trips", "model_version"])
 
 
-def next_day_forecast(spark: SparkSession, data_dir: str, target_date: str = DEFAULT_TARGET_DATE) -> DataFrame:
-    """Train (once per run folder), load the saved model and mapping, score
-    the target date's features and publish the predictions."""
+def next_day_forecast(
+    spark: SparkSession, data_dir: str, target_date: str = DEFAULT_TARGET_DATE, folder: str | None = None
+) -> DataFrame:
+    """Score the target date's features with the model and mapping saved under
+    ``folder`` and publish the predictions there. Without a folder a model is
+    trained first, in a new one."""
     use_utc(spark)
-    store = Store(spark, new_run_dir(spark, "forecast"))
-    train_and_save(store, read_table(spark, data_dir, "demand_training")).collect()
+    store = Store(spark, folder or new_run_dir(spark, "forecast"))
+    if folder is None:
+        train_and_save(store, read_table(spark, data_dir, "demand_training")).collect()
     model, mapping = load_model(store)
     scored = forecast.predict_demand(forecast_features(spark, data_dir, target_date), model, mapping)
     publish(store, scored)
     return store.read("fact_route_predictions")
 
 
+def demand_training_export(
+    spark: SparkSession, data_dir: str, first_date: str = EXPORT_START, end_date: str = DEFAULT_TARGET_DATE
+) -> DataFrame:
+    """Training rows of past dates, written as CSV files with a header for the
+    trainer and read back from them."""
+    use_utc(spark)
+    checkpoint_dir(spark)
+    performance = hourly_performance(spark, data_dir).checkpoint(eager=True)  # gives history and labels
+    rows = forecast.labelled_past_features(
+        performance, weather_facts(spark, data_dir), route_dim(spark, data_dir), first_date, end_date
+    )
+    folder = new_run_dir(spark, "demand-export")
+    rows.write.option("header", True).option("escape", '"').csv(folder)
+    return spark.read.schema(rows.schema).option("header", True).option("escape", '"').csv(folder)
+
+
+def demand_model_retrain(spark: SparkSession, data_dir: str, test_from: str = RETRAIN_TEST_START) -> DataFrame:
+    """Train on the exported dates before ``test_from`` and forecast the later
+    ones. The model, its route mapping and its R-squared on the later dates are
+    saved, and the forecasts come from the saved model."""
+    exported = demand_training_export(spark, data_dir)
+    store = Store(spark, new_run_dir(spark, "demand-retrain"))
+    before = F.col("service_date") < F.lit(test_from).cast("date")
+    store.overwrite("route_mapping", forecast.route_code_mapping(exported.where(before)))
+    rows = forecast.encode_routes(exported, store.read("route_mapping"))
+    model = forecast.fit_trips_forest(rows.where(before), ["service_date", "route_id", "hour"])
+    model.write().save(store.path("trips_model"))
+    scored = PipelineModel.load(store.path("trips_model")).transform(rows.where(~before)).select(
+        "service_date", "route_id", "hour", "unique_vehicles", "predicted_trips", F.col("total_trips").alias("actual_trips")
+    )
+    store.overwrite("test_forecasts", scored)
+    scored = store.read("test_forecasts")
+    store.append("model_quality", forecast.r2(scored, "actual_trips", "predicted_trips"))
+    return scored
+
+
 def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return forecast.predicted_vs_actual(read_table(spark, data_dir, "forecast_history"), hourly_performance(spark, data_dir))

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypulse.functions import convert_speed
-from citypulse.operators import correlation, dimensions, performance, weather
+from citypulse.operators import correlation, dimensions, performance, regression, weather
 from citypulse.plans.defaults import DEFAULT_AS_OF, DEFAULT_TARGET_DATE
 from citypulse.plans.store import Store
 from citypulse.plans.transit import hourly_performance, materialised_usage, usage_facts
-from citypulse.session import new_run_dir, use_utc
+from citypulse.session import checkpoint_dir, new_run_dir, use_utc
 from citypulse.sources.tables import read_table
 
 WEATHER_PARTITIONS = {
@@ -180,3 +180,11 @@ def weather_usage_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     store.append("correlation_results", result.withColumn("computed_at", F.current_timestamp()))
     return store.read("correlation_results").drop("computed_at")
+
+
+def weather_usage_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a route's hourly trips change with each weather measure while the
+    others stay the same."""
+    checkpoint_dir(spark)
+    usage = hourly_performance(spark, data_dir).checkpoint(eager=True)  # gives the hours studied and the trips
+    return regression.weather_usage_regression(usage, facts(spark, data_dir))
