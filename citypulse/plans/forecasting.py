@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypulse.operators import dashboards, forecast, weather
+from citypulse.operators import dashboards, delay_risk, forecast, weather
 from citypulse.plans.defaults import DEFAULT_TARGET_DATE
 from citypulse.plans.store import Store
 from citypulse.plans.transit import hourly_performance, route_dim
@@ -22,6 +22,8 @@ from citypulse.sources.tables import read_table
 # Dates of the training export, and the first one that retraining only tests on.
 EXPORT_START = "2026-03-16"
 RETRAIN_TEST_START = "2026-03-23"
+# Delay risk is learned before the first of these dates and given up to the second.
+RISK_WEEK = ("2026-03-23", "2026-03-30")
 
 
 def forecast_features(spark: SparkSession, data_dir: str, target_date: str = DEFAULT_TARGET_DATE) -> DataFrame:
@@ -123,6 +125,21 @@ def demand_model_retrain(spark: SparkSession, data_dir: str, test_from: str = RE
     return scored
 
 
+def delay_risk_forecast(spark: SparkSession, data_dir: str, week: tuple[str, str] = RISK_WEEK) -> DataFrame:
+    """Risk of a high delay for every route-hour of ``week``, from a classifier
+    fit on the hours before it and saved."""
+    use_utc(spark)
+    store = Store(spark, new_run_dir(spark, "delay-risk"))
+    start, end = (F.lit(d).cast("timestamp") for d in week)
+    earlier_pings = read_table(spark, data_dir, "vehicle_pings").where(F.col("recorded_at") < start)
+    rows = store.overwrite("risk_rows", delay_risk.delay_risk_rows(
+        hourly_performance(spark, data_dir), weather_facts(spark, data_dir), dashboards.speed_by_route_hour(earlier_pings)
+    ))
+    delay_risk.fit_delay_risk(rows.where(F.col("hour_ts") < start)).write().save(store.path("risk_model"))
+    later = rows.where((F.col("hour_ts") >= start) & (F.col("hour_ts") < end))
+    return delay_risk.score_delay_risk(PipelineModel.load(store.path("risk_model")), later)
+
+
 def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return forecast.predicted_vs_actual(read_table(spark, data_dir, "forecast_history"), hourly_performance(spark, data_dir))
