@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from citypulse.operators import dashboards, delay_risk, forecast, weather
 from citypulse.plans.defaults import DEFAULT_TARGET_DATE
 from citypulse.plans.store import Store
-from citypulse.plans.transit import hourly_performance, route_dim
+from citypulse.plans.transit import history_dates, hourly_performance, route_dim
 from citypulse.plans.weather_jobs import facts as weather_facts
 from citypulse.session import checkpoint_dir, new_run_dir, use_utc
 from citypulse.sources.tables import read_table
@@ -27,7 +27,7 @@ RISK_WEEK = ("2026-03-23", "2026-03-30")
 
 
 def forecast_features(spark: SparkSession, data_dir: str, target_date: str = DEFAULT_TARGET_DATE) -> DataFrame:
-    history = dashboards.route_history_profile(hourly_performance(spark, data_dir), target_date)
+    history = dashboards.route_history_profile(hourly_performance(spark, data_dir, history_dates(target_date)), target_date)
     outlook = weather.weather_hour_profile(weather_facts(spark, data_dir), target_date)
     return forecast.forecast_features(history, outlook, route_dim(spark, data_dir), target_date)
 

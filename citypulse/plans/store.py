@@ -82,7 +82,11 @@ class Store:
         """Upsert on ``keys``: new keys are added, stored ones get the listed
         columns replaced (NULL overwrites). Returns the rewritten partitions."""
         rows = rows.checkpoint(eager=True)
-        return self.overwrite(name, upsert(self.touched(name, rows), rows, keys, update_cols))
+        stored = self.touched(name, rows)
+        if stored is None:
+            self._write(name, rows, "overwrite")
+            return rows
+        return self.overwrite(name, upsert(stored, rows, keys, update_cols))
 
     def replace(self, name: str, rows: DataFrame, predicate: Column) -> DataFrame:
         """Delete stored rows matching ``predicate`` and insert ``rows``.

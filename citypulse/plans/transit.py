@@ -8,7 +8,7 @@ warehouse and return the stored rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypulse.operators import dimensions, performance, usage
@@ -34,11 +34,17 @@ def stop_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dim_stop(read_table(spark, data_dir, "gtfs_stops"))
 
 
-def usage_facts(spark: SparkSession, data_dir: str, with_stops: bool = False) -> DataFrame:
-    """Usage facts of every landed ping, computed without a stored table. Only
-    callers that output a stop ask for the nearest-stop search."""
+def usage_facts(
+    spark: SparkSession, data_dir: str, with_stops: bool = False, dates: tuple[Column, Column] | None = None
+) -> DataFrame:
+    """Usage facts of the landed pings, computed without a stored table. Only
+    callers that output a stop ask for the nearest-stop search. With ``dates``
+    only pings from the first date up to the second are read."""
     use_utc(spark)
     pings = read_table(spark, data_dir, "vehicle_pings")
+    if dates is not None:
+        start, end = (d.cast("timestamp") for d in dates)
+        pings = pings.where((F.col("recorded_at") >= start) & (F.col("recorded_at") < end))
     return usage.transport_usage(pings, route_dim(spark, data_dir), stop_dim(spark, data_dir) if with_stops else None)
 
 
@@ -49,8 +55,14 @@ def materialised_usage(spark: SparkSession, data_dir: str, with_stops: bool = Fa
     return usage_facts(spark, data_dir, with_stops).checkpoint(eager=True)
 
 
-def hourly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return performance.route_performance_hourly(usage_facts(spark, data_dir))
+def hourly_performance(spark: SparkSession, data_dir: str, dates: tuple[Column, Column] | None = None) -> DataFrame:
+    return performance.route_performance_hourly(usage_facts(spark, data_dir, dates=dates))
+
+
+def history_dates(target_date: str) -> tuple[Column, Column]:
+    """The four weeks before a target date, which its weekday history covers."""
+    target = F.lit(target_date).cast("date")
+    return F.date_sub(target, 28), target
 
 
 # --- dimensions ---------------------------------------------------------------

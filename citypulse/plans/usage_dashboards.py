@@ -3,16 +3,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citypulse.operators import dashboards, dimensions
 from citypulse.plans.defaults import DEFAULT_AS_OF, DEFAULT_TARGET_DATE
 from citypulse.plans.store import Store
 from citypulse.plans.transit import (
     USAGE_PARTITIONS,
+    history_dates,
     hourly_performance,
     load_usage,
-    materialised_usage,
     route_dim,
     stop_dim,
     usage_facts,
@@ -88,10 +89,12 @@ def dashboard_slice(
     data_dir: str,
     start: str = SLICE_START,
     end: str = SLICE_END,
-    route_id: str | None = None,
+    route_id: str | Column | None = None,
     as_of: str = DEFAULT_AS_OF,
 ) -> DataFrame:
-    usage = materialised_usage(spark, data_dir, with_stops=True)  # read twice: busiest route, then its rows
+    if route_id is None:  # stops are searched for the rows of one route only
+        route_id = dashboards.busiest_route(usage_facts(spark, data_dir))
+    usage = usage_facts(spark, data_dir, with_stops=True, dates=(F.lit(start).cast("date"), F.lit(end).cast("date")))
     cal = dimensions.dim_time(read_table(spark, data_dir, "vehicle_pings"), as_of)
     return dashboards.dashboard_slice(usage, cal, route_dim(spark, data_dir), start, end, route_id)
 
@@ -105,4 +108,4 @@ def approx_active_vehicles_by_hour(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def route_history_profile(spark: SparkSession, data_dir: str, target_date: str = DEFAULT_TARGET_DATE) -> DataFrame:
-    return dashboards.route_history_profile(hourly_performance(spark, data_dir), target_date)
+    return dashboards.route_history_profile(hourly_performance(spark, data_dir, history_dates(target_date)), target_date)

@@ -13,6 +13,7 @@ from citypulse.plans.defaults import DEFAULT_AS_OF, DEFAULT_TARGET_DATE
 from citypulse.plans.store import Store
 from citypulse.plans.transit import hourly_performance, materialised_usage, usage_facts
 from citypulse.session import checkpoint_dir, new_run_dir, use_utc
+from citypulse.sources.payloads import weather_payload_stage
 from citypulse.sources.tables import read_table
 
 WEATHER_PARTITIONS = {
@@ -51,6 +52,14 @@ def weather_payload_ingest(spark: SparkSession, data_dir: str, as_of: str = DEFA
     return store.read("weather_observations").select(*weather.OBSERVATION_COLUMNS)
 
 
+def weather_file_load(store: Store, folder: str, inventory: DataFrame) -> DataFrame:
+    """Stage the listed response files that are not staged yet; returns the
+    staging table."""
+    rows = weather_payload_stage(store.spark, folder, inventory).withColumn("date", F.to_date("received_at"))
+    store.insert_new("weather_staging", rows, ["id"])
+    return store.read("weather_staging").select("id", "received_at", "source", "payload")
+
+
 def latest_weather_payloads(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, limit: int = 200) -> DataFrame:
     use_utc(spark)
     return weather.latest_payloads(read_table(spark, data_dir, "weather_payloads"), as_of, limit)

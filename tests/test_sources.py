@@ -5,6 +5,7 @@ a landed table is round-tripped."""
 
 import datetime as dt
 import os
+import zipfile
 
 from pyspark.sql import functions as F
 
@@ -13,21 +14,36 @@ import oracle
 from citypulse.functions import convert_speed
 from citypulse.operators import dimensions
 from citypulse.operators.tables import recent_rows
-from citypulse.sources.gtfs import gtfs_file_scan
-from citypulse.sources.payloads import weather_payload_stage
+from citypulse.plans.weather_jobs import weather_file_load
+from citypulse.session import one_file_per_task
+from citypulse.sources.gtfs import gtfs_archive_scan, gtfs_file_scan
 from citypulse.sources.tables import read_table
 from citypulse.sources.training import training_csv_scan
 
 
-def test_weather_files_become_staging_rows_with_stable_ids(spark, tmp_path):
-    for i in range(2):
-        (tmp_path / f"resp-{i}.json").write_text('{"current_weather": {"time": "2026-03-02T0%d:00"}}' % i)
-    first = weather_payload_stage(spark, str(tmp_path / "*.json"))
-    rows = first.collect()
-    assert len(rows) == 2 and {r["source"] for r in rows} == {"OPEN_METEO"}
-    assert all(r["received_at"] is not None for r in rows)
-    again = weather_payload_stage(spark, str(tmp_path / "*.json"))
-    assert sorted(r["id"] for r in rows) == sorted(r["id"] for r in again.collect())
+def test_listed_weather_files_are_staged_once_and_unchanged(spark, store, tmp_path):
+    texts = {"a": ' {"x":\r\n1}\n', "b": '{"cut', "c": ""}  # made-up responses
+    folder = tmp_path / "files"
+    folder.mkdir()
+    for name, text in texts.items():
+        (folder / f"{name}.json").write_bytes(text.encode())
+    sizes = {**{k: len(v) for k, v in texts.items()}, "late": 9}
+    inventory = spark.createDataFrame(
+        [(f"{k}.json", k, h.LOAD1, n) for k, n in sizes.items()], "file_name string, id string, received_at timestamp, bytes long")
+    for _ in range(2):
+        staged = weather_file_load(store, str(folder), inventory)
+        assert {r["id"]: r["payload"] for r in staged.collect()} == texts and staged.count() == 3
+    (folder / "late.json").write_text('{"x": 22}')
+    assert weather_file_load(store, str(folder), inventory).count() == 4
+
+
+def test_every_archive_has_its_own_task(spark, tmp_path):
+    for i in range(12):
+        with zipfile.ZipFile(tmp_path / f"{i}.zip", "w") as zf:
+            zf.writestr("routes.txt", f"route_id\n{i}\n")
+    with one_file_per_task(spark):
+        rows = gtfs_archive_scan(spark, str(tmp_path / "*.zip")).select("route_id", F.spark_partition_id().alias("task")).collect()
+    assert len(rows) == 12 and len({r["task"] for r in rows}) == 12
 
 
 def test_training_export_round_trips_through_csv(spark, tmp_path):
