@@ -2,7 +2,8 @@
 
 A text is described by how often hashed three-byte runs occur in it and by a few
 shares: capitals, digits, signs, line breaks, letters outside ASCII and words
-that repeat the word before. Latent semantic analysis of a labelled sample turns
+that repeat the word before. The shares of a short text say little, so they are
+drawn towards those of the labelled texts. Latent semantic analysis of a labelled sample turns
 that into short vectors. The labelled vectors are broadcast; every document is
 compared with all of them in blocks, and its nearest neighbours vote with their
 cosine as weight.
@@ -31,7 +32,11 @@ from citypulse.llm.words import hash_words, slices, utf8_bytes
 # Labelled texts learned from for each label, latent dimensions, voting neighbours.
 SAMPLE = 1500
 DIMENSIONS = 48
-NEIGHBOURS = 25
+NEIGHBOURS = 15
+# Bytes of usual text added to each text's shares, and the weight of the shares
+# beside the three-byte runs.
+USUAL_BYTES = 60
+SHAPE_WEIGHT = 4.0
 _TERMS = 512
 _CHUNK = 1 << 19
 _KINDS = 6
@@ -45,6 +50,7 @@ _KIND[128:] = 5
 
 class QualityModel(NamedTuple):
     weight: np.ndarray
+    usual: np.ndarray
     axes: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
@@ -52,7 +58,7 @@ class QualityModel(NamedTuple):
 
 
 def term_counts(column: pa.Array) -> np.ndarray:
-    """Counts of hashed three-byte runs, then the shares of a text's shape."""
+    """Counts of hashed three-byte runs, the shares of a text's shape, its bytes."""
     raw, offsets = utf8_bytes(column)
     n = len(column)
     runs, kinds = np.zeros((n, _TERMS)), np.zeros((n, _KINDS))
@@ -78,16 +84,18 @@ def term_counts(column: pa.Array) -> np.ndarray:
     repeats = (same[begins[1:]] - same[begins[:-1]]) / np.maximum(words, 1)
     shares = kinds / np.maximum(kinds.sum(1, keepdims=True), 1)
     shares[:, 0] = repeats
-    return np.concatenate([runs, shares], axis=1)
+    return np.concatenate([runs, shares, np.diff(offsets)[:, None]], axis=1)
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
 
 
-def _weigh(counts: np.ndarray, weight: np.ndarray) -> np.ndarray:
+def _weigh(counts: np.ndarray, weight: np.ndarray, usual: np.ndarray) -> np.ndarray:
     """Terms by logarithm and rarity, to length 1; shares by square root."""
-    return np.concatenate([_unit(np.log1p(counts[:, :_TERMS]) * weight), np.sqrt(counts[:, _TERMS:])], axis=1)
+    runs, shares, size = counts[:, :_TERMS], counts[:, _TERMS:-1], counts[:, -1:]
+    drawn = (shares * size + usual * USUAL_BYTES) / (size + USUAL_BYTES)
+    return np.concatenate([_unit(np.log1p(runs) * weight), SHAPE_WEIGHT * np.sqrt(drawn)], axis=1)
 
 
 def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE) -> QualityModel | None:
@@ -115,17 +123,18 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE) -> Qualit
     order = np.lexsort([*counts.T[::97], quality])
     counts, quality = counts[order], quality[order]
     weight = np.log((1 + len(counts)) / (1 + (counts[:, :_TERMS] > 0).sum(0))) + 0.1
-    terms = _weigh(counts, weight)
+    usual = counts[:, _TERMS:-1].mean(0)
+    terms = _weigh(counts, weight, usual)
     _, vectors = np.linalg.eigh(terms.T @ terms)
     axes = vectors[:, ::-1][:, :DIMENSIONS]
     number = {r["quality"]: r["n"] for r in labels.groupBy("quality").agg(F.count(F.lit(1)).alias("n")).collect()}
     votes = np.array([number[q] / np.count_nonzero(quality == q) for q in quality])
-    return QualityModel(weight, axes, _unit(terms @ axes).astype(np.float32), quality, votes / votes.max())
+    return QualityModel(weight, usual, axes, _unit(terms @ axes).astype(np.float32), quality, votes / votes.max())
 
 
 def _vote(column: pa.Array, model: QualityModel, neighbours: int) -> np.ndarray:
     counts = term_counts(column)
-    x = _unit(_weigh(counts, model.weight) @ model.axes).astype(np.float32)
+    x = _unit(_weigh(counts, model.weight, model.usual) @ model.axes).astype(np.float32)
     near = x @ model.vectors.T
     k = min(neighbours, near.shape[1])
     best = np.argpartition(-near, k - 1, axis=1)[:, :k]
