@@ -9,7 +9,9 @@ longest run that must be told apart.
 
 A run counts when it has at least ``MIN_WORDS`` words. The copy in the smallest
 ``doc_id``, or the first within a document, stays; the lines of all later copies go.
-Overlapping runs join, so maximal runs go as a whole.
+Only the shortest such runs that start at a line, and the shortest that end at one,
+are looked up. Overlapping runs join: the first kind covers a maximal run but for its
+last few words, the second kind covers these, so maximal runs go as a whole.
 
 Defined results:
 
@@ -46,11 +48,12 @@ def _lines(text: str | None) -> tuple[list[str], list[int]]:
 
 def _positions(min_words: int):
     """A row for each line that is not blank, with the number of lines a run from
-    here must have (``need``), or 0 where too few words are left."""
+    here must have (``need``), and has at most if it is the shortest one to its end
+    (``most``). Both are 0 where too few words are left."""
 
     def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns: list[list] = [[] for _ in range(6)]
+            columns: list[list] = [[] for _ in range(7)]
             for id_, version, text in zip(*map(_values, batch.columns), strict=True):
                 lines, filled = _lines(text)
                 if not filled:
@@ -60,13 +63,17 @@ def _positions(min_words: int):
                 last = np.searchsorted(ends, starts + min_words)
                 digest = b"".join(hashlib.blake2b(lines[i].strip().encode(), digest_size=16).digest() for i in filled)
                 ids = np.frombuffer(digest, dtype=np.int64).reshape(-1, 2)
-                need = np.where(last < len(ends), last - np.arange(len(ends)) + 1, 0)
+                here = np.arange(len(ends))
+                need = np.where(last < len(ends), last - here + 1, 0)
+                # longer runs are the shortest to their ends while the lines after this one have too few words
+                most = np.where(need > 0, np.maximum(need, np.searchsorted(ends, ends + min_words) - here), 0)
                 n = len(filled)
-                for column, values in zip(columns, ([id_] * n, [version] * n, range(n), need.tolist(), ids[:, 0].tolist(), ids[:, 1].tolist()), strict=True):
+                rows = ([id_] * n, [version] * n, range(n), need.tolist(), most.tolist(), ids[:, 0].tolist(), ids[:, 1].tolist())
+                for column, values in zip(columns, rows, strict=True):
                     column.extend(values)
                 if len(columns[0]) > 100_000:
                     yield _line_batch(columns)
-                    columns = [[] for _ in range(6)]
+                    columns = [[] for _ in range(7)]
             yield _line_batch(columns)
 
     return positions
@@ -77,9 +84,9 @@ def _values(column: pa.Array) -> Iterator:
 
 
 def _line_batch(columns: list[list]) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
     return pa.RecordBatch.from_arrays(
-        [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["id", "version", "pos", "need", "h1", "h2"]
+        [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["id", "version", "pos", "need", "most", "h1", "h2"]
     )
 
 
@@ -89,7 +96,7 @@ def _ranked(rows: DataFrame, keys: list[str], steps: Steps) -> DataFrame:
     place = F.struct("id", "version", "pos")
     known = rows.groupBy(*keys).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
     known = steps.store(known.drop("last").orderBy(*keys).withColumn("rank", F.monotonically_increasing_id()))
-    return rows.join(known, keys).select("id", "version", "pos", "need", "rank", "first")
+    return rows.join(known, keys).select("id", "version", "pos", "need", "most", "rank", "first")
 
 
 def _at(offset: int):
@@ -99,22 +106,22 @@ def _at(offset: int):
 
 
 def later_copies(docs: DataFrame, min_words: int, steps: Steps) -> DataFrame:
-    """Runs to delete: ``id``, ``version``, ``pos`` and ``need``, the lines from there."""
-    lines = steps.store(docs.select("id", "version", "text").mapInArrow(_positions(min_words), f"{POSITION}, need int, h1 long, h2 long"))
+    """Runs to delete: ``id``, ``version``, ``pos`` and ``size``, the lines from there."""
+    lines = steps.store(docs.select("id", "version", "text").mapInArrow(_positions(min_words), f"{POSITION}, need int, most int, h1 long, h2 long"))
     suffixes = steps.store(_ranked(lines, ["h1", "h2"], steps))
     later = F.struct("id", "version", "pos") > F.col("first")
-    found = suffixes.where("need = 1").where(later).select("id", "version", "pos", "need")
+    found = suffixes.where("need = 1").where(later).select("id", "version", "pos", F.lit(1).alias("size"))
     length = 1
     while length < min_words:
         # runs of up to twice the length: two overlapping prefixes cover them
-        for need in range(length + 1, min(2 * length, min_words) + 1):
-            runs = suffixes.withColumn("next", _at(need - length)).where((F.col("need") == need) & F.col("next").isNotNull())
+        for size in range(length + 1, min(2 * length, min_words) + 1):
+            runs = suffixes.withColumn("next", _at(size - length)).where(F.lit(size).between(F.col("need"), F.col("most")) & F.col("next").isNotNull())
             place = F.struct("id", "version", "pos")
             first = runs.groupBy("rank", "next").agg(F.min(place).alias("start"), F.max(place).alias("last")).where("start < last")
             runs = runs.join(first.drop("last"), ["rank", "next"]).where(place > F.col("start"))
-            found = found.unionByName(runs.select("id", "version", "pos", "need"))
+            found = found.unionByName(runs.select("id", "version", "pos", F.lit(size).alias("size")))
         length *= 2
-        if length >= min_words or not suffixes.where(F.col("need") > length).limit(1).count():
+        if length >= min_words or not suffixes.where(F.col("most") > length).limit(1).count():
             break
         pairs = suffixes.withColumn("next", _at(length // 2)).where("next is not null").withColumnRenamed("rank", "this")
         suffixes = steps.store(_ranked(pairs.drop("first"), ["this", "next"], steps))
@@ -130,7 +137,7 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             gone = np.zeros(len(filled) + 1, dtype=np.int64)
             for run in runs or ():
                 gone[run["pos"]] += 1
-                gone[run["pos"] + run["need"]] -= 1
+                gone[run["pos"] + run["size"]] -= 1
             drop = {filled[i] for i in np.flatnonzero(np.cumsum(gone)[:-1])}
             texts.append("\n".join(line for i, line in enumerate(lines) if i not in drop) if drop else text)
             lines_of.append(len(lines))
@@ -149,7 +156,7 @@ def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     docs = docs.drop("n_lines", "n_removed")
     identity = {"id": F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)), "version": F.xxhash64("text")}
     runs = later_copies(docs.select("doc_id", "text").withColumns(identity), min_words, steps).distinct()
-    runs = runs.groupBy("id", "version").agg(F.collect_list(F.struct("pos", "need")).alias("runs"))
+    runs = runs.groupBy("id", "version").agg(F.collect_list(F.struct("pos", "size")).alias("runs"))
     runs = runs.select(F.col("id").alias("run_id"), F.col("version").alias("run_version"), "runs")
     on = (identity["id"] == F.col("run_id")) & (identity["version"] == F.col("run_version"))
     joined = docs.join(runs, on, "left").drop("run_id", "run_version")

@@ -120,18 +120,21 @@ def test_line_runs_match_brute_force(spark):
         own = text.split("\n") if text is not None else []
         filled, drop = [k for k, line in enumerate(own) if line.strip()], set()
         for a in range(len(filled)):
-            b, words = a, 0
-            while b < len(filled) and words < 8:
-                words += len(own[filled[b]].split())
-                b += 1
-            if words >= 8:
+            for b in range(a + 1, len(filled) + 1):
                 run = tuple(own[filled[k]].strip() for k in range(a, b))
-                drop |= {filled[k] for k in range(a, b)} if run in seen else set()
-                seen.add(run)
+                if len(" ".join(run).split()) >= 8:
+                    drop |= {filled[k] for k in range(a, b)} if run in seen else set()
+                    seen.add(run)
         assert got[i]["text"] == (None if text is None else "\n".join(line for k, line in enumerate(own) if k not in drop))
         assert (got[i]["n_lines"], got[i]["n_removed"], got[i]["id"]) == (len(own), len(drop), 5)
 
 
+def test_short_lines_on_either_side_go_with_a_repeated_run(spark):
+    run = "Contents\none two three four five six seven eight nine ten\nAll rights\nreserved."
+    got = by_id(line_runs.dedup_lines(make(spark, [(0, f"{run}\nfirst"), (1, f"second\n{run}"), (2, "All rights\nreserved.")])))
+    assert [got[i]["text"] for i in range(3)] == [f"{run}\nfirst", "second", "All rights\nreserved."]
+
+
 def test_leaks_are_found_and_clean_documents_left_alone(spark):
     texts = invented(seed=9)
     rng = random.Random(1)
