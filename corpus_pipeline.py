@@ -25,12 +25,17 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate class, the one with the smallest id.
 
-    Rows that repeat an id are one document and leave one row. Rows without an id
-    are in no class; of those with equal texts one stays.
+    Rows that repeat an id and a text are one document and leave one row. Different
+    texts under one id are documents of their own. Rows without an id are in no
+    class; of those with equal texts one stays.
     """
-    extra = jaccard_join.jaccard_classes(docs).where("not kept").select("doc_id").distinct()
-    once = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    return docs.join(extra, "doc_id", "left_anti").withColumn("once", once).dropDuplicates(["doc_id", "once"]).select(*docs.columns)
+    keyed = docs.withColumn("doc_key", F.xxhash64("doc_id", "text"))
+    named = keyed.where("doc_id is not null")
+    classes = jaccard_join.jaccard_classes(named.select(F.col("doc_key").alias("doc_id"), "text"))
+    members = named.select("doc_id", "doc_key").distinct().join(classes.select(F.col("doc_id").alias("doc_key"), "class_id"), "doc_key")
+    first = members.groupBy("class_id").agg(F.min(F.struct("doc_id", "doc_key")).alias("first")).select("first.doc_key")
+    kept = first.unionByName(keyed.where("doc_id is null").select("doc_key"))
+    return keyed.join(kept, "doc_key", "left_semi").dropDuplicates(["doc_key"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
