@@ -80,7 +80,7 @@ def anchors(hashes: np.ndarray, begins: np.ndarray, length: int) -> tuple[np.nda
 
 
 def _sketch(length: int):
-    """The anchors of each document, once each."""
+    """The anchors of each document, once each, with its ``id`` and ``row_key``."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -89,8 +89,9 @@ def _sketch(length: int):
                 text, _, at = anchors(hashes, begins, length)
                 new = np.ones(len(at), dtype=bool)
                 new[1:] = (at[1:] != at[:-1]) | (text[1:] != text[:-1])
-                ids = batch.column("id").to_numpy()[text[new]]
-                yield pa.RecordBatch.from_arrays([pa.array(_anchor_hash(hashes, at[new]).view(np.int64)), pa.array(ids)], ["anchor", "id"])
+                ids, keys = (batch.column(c).to_numpy()[text[new]] for c in ("id", "row_key"))
+                columns = [_anchor_hash(hashes, at[new]).view(np.int64), ids, keys]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "id", "row_key"])
 
     return sketch
 
@@ -306,11 +307,14 @@ def _kept(length: int, with_text: bool):
 
 def repeated_spans(docs: DataFrame, length: int, steps: Steps) -> DataFrame:
     """Documents with repeated windows: ``id``, ``version``, ``text`` and ``spans``."""
-    sketches = docs.select("id", "text").mapInArrow(_sketch(length), "anchor long, id long")
+    # rows may share an id, so anchors are gathered by id and text; of two documents
+    # with the same key each finds its own anchors in the common list
+    keyed = docs.withColumn("row_key", F.xxhash64("id", "version"))
+    sketches = keyed.select("id", "row_key", "text").mapInArrow(_sketch(length), "anchor long, id long, row_key long")
     several = sketches.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("n"))
     several = several.where("low < high").select("anchor", (F.col("n") >= COMMON).alias("common"))
-    shared = sketches.join(several, "anchor").groupBy("id").agg(F.collect_set(F.struct("anchor", "common")).alias("shared"))
-    affected = steps.store(docs.join(shared, "id"))
+    shared = sketches.select("anchor", "row_key").join(several, "anchor").groupBy("row_key").agg(F.collect_set(F.struct("anchor", "common")).alias("shared"))
+    affected = steps.store(keyed.join(shared, "row_key").drop("row_key"))
     schema = "k1 long, k2 long, route long, id long, words array<long>"
     stretches = affected.select("id", "text", "shared").mapInArrow(_cut(length, True), schema)
     distinct = steps.store(stretches.groupBy("k1", "k2").agg(F.min("id").alias("id"), F.first("route").alias("route"), F.first("words").alias("words")))

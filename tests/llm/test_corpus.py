@@ -63,6 +63,22 @@ def test_common_anchors_are_dealt_by_whole_windows(spark, monkeypatch):
     assert split == {r["id"]: r["text"] for r in passages.remove_repeats(make(spark, texts))[1].collect()}
 
 
+def test_rows_without_id_look_up_their_own_anchors_only(spark):
+    texts = [" ".join(f"w{i}x{k}" for k in range(20)) for i in range(12)]
+    docs = spark.createDataFrame([*enumerate(texts), *((None, f"{t} end") for t in texts)], "doc_id long, text string")
+    stored = []
+
+    class Kept(passages.Steps):
+        def store(self, rows):
+            stored.append(super().store(rows))
+            return stored[-1]
+
+    docs = docs.selectExpr(f"coalesce(doc_id, {passages.LAST_ID}) id", "xxhash64(text) version", "text")
+    spans = passages.repeated_spans(docs, passages.LENGTH, Kept(spark, "passages")).collect()
+    assert sorted(r["text"] for r in spans) == sorted(f"{t} end" for t in texts)
+    assert max(len(r["shared"]) for r in stored[0].collect()) <= 20
+
+
 def links(nodes, close):
     count, root = dict.fromkeys(nodes, 0), {n: n for n in nodes}
 
