@@ -9,7 +9,9 @@ Jaccard similarity of window and item.
 
 Only windows that share a shingle with an item are looked at; no other window can
 reach the similarity. The benchmark's index is broadcast, in several passes if it
-has more than ``ITEMS`` items. Documents are never shuffled.
+has more than ``ITEMS`` items. Shingles weigh the same in every pass: each index also
+has the shingles that several items of the whole benchmark share. Documents are never
+shuffled.
 
 Defined results:
 
@@ -67,7 +69,8 @@ def _signs(grams: np.ndarray) -> np.ndarray:
 
 
 def _pack(sums: np.ndarray) -> np.ndarray:
-    return np.packbits(sums > 0, axis=1, bitorder="little").view(np.uint64).ravel()
+    # sums that cancel out differ from 0 by rounding, depending on where they began
+    return np.packbits(sums > 1e-6, axis=1, bitorder="little").view(np.uint64).ravel()
 
 
 def _near_values() -> np.ndarray:
@@ -76,8 +79,18 @@ def _near_values() -> np.ndarray:
     return np.array([sum(1 << b for b in c) for k in range(most + 1) for c in combinations(range(16), k)], dtype=np.uint16)
 
 
-def build_index(items: pa.Table) -> BenchmarkIndex | None:
-    """Index items (``item_id``, ``text``) of at least five words."""
+class Spread(NamedTuple):
+    """Number of items of a benchmark, the shingles that several of them have, and
+    how many have each."""
+
+    items: int
+    grams: np.ndarray
+    holders: np.ndarray
+
+
+def build_index(items: pa.Table, spread: Spread | None = None) -> BenchmarkIndex | None:
+    """Index items (``item_id``, ``text``) of at least five words. ``spread`` is that of
+    the whole benchmark if these are a part of it."""
     items = items.combine_chunks()
     if not items.num_rows:
         return None
@@ -90,10 +103,14 @@ def build_index(items: pa.Table) -> BenchmarkIndex | None:
     sets = [np.unique(grams[begins[i] : begins[i + 1]]) for i in long_enough]
     all_grams, holder = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     order = np.argsort(all_grams, kind="stable")
-    known, first, spread = np.unique(all_grams[order], return_index=True, return_counts=True)
+    own, here = np.unique(all_grams, return_counts=True)
+    spread = spread or Spread(len(sets), own, here)
+    known = np.union1d(own, spread.grams)
+    holders = np.ones(len(known))
+    holders[np.searchsorted(known, spread.grams)] = spread.holders
     # a shingle that many items share says less about any of them
-    rare = 1 + math.log(len(sets))
-    weights = 1 + np.log(len(sets) / spread)
+    rare = 1 + math.log(spread.items)
+    weights = 1 + np.log(spread.items / holders)
     prints = np.concatenate([
         _pack((_signs(s) * weights[np.searchsorted(known, s), None]).sum(0, keepdims=True)) for s in sets
     ])
@@ -105,10 +122,10 @@ def build_index(items: pa.Table) -> BenchmarkIndex | None:
         by_value = np.argsort(values, kind="stable")
         blocks.append((np.searchsorted(values[by_value], np.arange(1 << 16 | 1)), owner[by_value]))
     seen = np.zeros(1 << _FILTER_BITS, dtype=bool)
-    seen[known >> np.uint64(64 - _FILTER_BITS)] = True
+    seen[own >> np.uint64(64 - _FILTER_BITS)] = True
     return BenchmarkIndex(
         items.column("item_id").to_numpy()[long_enough], sets, counts[long_enough], prints, known, weights, rare, seen,
-        np.append(first, len(order)), holder[order], blocks,
+        np.append(np.searchsorted(all_grams[order], known), len(order)), holder[order], blocks,
     )
 
 
@@ -188,11 +205,29 @@ def find_leaks(column: pa.Array, index: BenchmarkIndex, similarity: float = SIMI
     return out
 
 
+def _item_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of each item, once each; ``first`` is 1 for one of them."""
+    for batch in batches:
+        words = hash_words(batch.column("text"))
+        grams, begins = shingles(words, SHINGLE)
+        for i in np.flatnonzero(np.diff(words.begins) >= SHINGLE):
+            own = np.unique(grams[begins[i] : begins[i + 1]]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array((np.arange(len(own)) == 0).astype(np.int64))], ["gram", "first"])
+
+
+def _spread(benchmark: DataFrame) -> Spread:
+    grams = benchmark.select("text").mapInArrow(_item_shingles, "gram long, first long")
+    shared = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").toArrow()
+    items = grams.agg(F.sum("first")).first()[0] or 0
+    return Spread(items, shared.column("gram").to_numpy().view(np.uint64), shared.column("n").to_numpy())
+
+
 def _indexes(benchmark: DataFrame, items: int) -> Iterator[BenchmarkIndex]:
     benchmark = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text")
     passes = math.ceil(benchmark.count() / items)
+    spread = _spread(benchmark) if passes > 1 else None
     for k in range(passes):
-        index = build_index(benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).orderBy("item_id").toArrow())
+        index = build_index(benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).orderBy("item_id").toArrow(), spread)
         if index:
             yield index
 

@@ -167,6 +167,18 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark):
     assert sorted(r["doc_id"] for r in clean.collect()) == sorted({i for i, _ in texts} - set(leaked))
 
 
+def test_similarity_does_not_depend_on_the_number_of_passes(spark):
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choices("xyzuvw", k=5))
+    phrase = [" ".join(word() for _ in range(9)) for _ in range(3)]
+    items = [(k, " ".join([*(word() for _ in range(20)), phrase[k % 3], phrase[k % 2]])) for k in range(9)]
+    texts = [(k, " ".join([word(), word(), *t.split()[2:]])) for k, t in items]
+    benchmark = spark.createDataFrame([*items, (20, "too short")], "item_id long, text string")
+    once, parts = (sorted(map(tuple, contamination.benchmark_matches(make(spark, texts), benchmark, items=n).collect())) for n in (2000, 3))
+    assert len(once) == len(items)
+    assert parts == once
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(2)
     texts = [(i, "w " * rng.randint(0, 60)) for i in range(600)] + [(600, None)]
