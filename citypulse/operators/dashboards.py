@@ -1,9 +1,9 @@
-"""Dashboard queries over the star schema.
+"""Dashboard queries over the warehouse.
 
-Each takes the fact rows (and dimensions where needed) and returns a small
-result. Heavy work is one grouped aggregation with partial aggregation
-before the shuffle; anything after it (shares, ranks, top-k) runs on the
-aggregated rows, whose size is bounded by routes, stops, hours or dates.
+Most take the stored usage summary (``grain``, ``period_start``, ``route_id`` and
+counts), whose size is bounded by routes and hours. Distinct vehicles over
+periods that the summary lacks come from its bitmaps per hour or day. Only the
+queries on stops and single rows take the facts.
 """
 
 from __future__ import annotations
@@ -12,56 +12,42 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citypulse.functions import day_of_week_sun0, hour_of, is_weekend_day, utc_date
-from citypulse.operators.dimensions import UNKNOWN_ROUTE
+from citypulse.operators.dimensions import UNKNOWN_ROUTE, calendar_of
 from citypulse.operators.performance import HOURLY_COLUMNS
+from citypulse.operators.rollups import by_route, count_usage, mean_delay, overall
 
 SKETCH_BITS = 14  # size of the HyperLogLog sketches; small groups are counted exactly
 
 
-def _distinct_vehicles():
-    return F.countDistinct("vehicle_id")
-
-
-def active_vehicles_now(usage: DataFrame) -> DataFrame:
+def active_vehicles_now(summary: DataFrame) -> DataFrame:
     """The latest hour with usage: its distinct vehicles and events."""
-    per_hour = usage.groupBy("hour_ts").agg(
-        _distinct_vehicles().alias("vehicles"), F.count(F.lit(1)).alias("events")
-    )
-    return per_hour.agg(F.max_by(F.struct("hour_ts", "vehicles", "events"), F.col("hour_ts")).alias("r")).select(
-        "r.*"
-    ).where(F.col("hour_ts").isNotNull())
+    latest = F.max_by(F.struct(F.col("period_start").alias("hour_ts"), "vehicles", "events"), F.col("period_start"))
+    return overall(summary, "hour").agg(latest.alias("r")).select("r.*").where(F.col("hour_ts").isNotNull())
 
 
-def active_routes_by_day(usage: DataFrame) -> DataFrame:
+def active_routes_by_day(summary: DataFrame) -> DataFrame:
     """Per UTC date: distinct known routes in service and all usage rows."""
-    return usage.groupBy(utc_date("hour_ts").alias("date")).agg(
-        F.countDistinct(F.when(F.col("route_id") != UNKNOWN_ROUTE, F.col("route_id"))).alias("routes"),
-        F.count(F.lit(1)).alias("events"),
+    return by_route(summary, "day").groupBy(utc_date("period_start").alias("date")).agg(
+        F.count_if(F.col("route_id") != UNKNOWN_ROUTE).alias("routes"), F.sum("events").alias("events")
     )
 
 
-def vehicles_by_hour(usage: DataFrame) -> DataFrame:
+def vehicles_by_hour(usage_hours: DataFrame) -> DataFrame:
     """Per hour of day over all dates: distinct vehicles and usage rows."""
-    return usage.groupBy(hour_of("hour_ts").alias("hour")).agg(
-        _distinct_vehicles().alias("vehicles"), F.count(F.lit(1)).alias("events")
-    )
+    return count_usage(usage_hours, [hour_of("hour_ts").alias("hour")]).select("hour", "vehicles", "events")
 
 
-def top_routes(usage: DataFrame, k: int = 10) -> DataFrame:
+def top_routes(usage_days: DataFrame, k: int = 10) -> DataFrame:
     """The k known routes with the most distinct vehicles, ties by route_id."""
-    per_route = (
-        usage.where(F.col("route_id") != UNKNOWN_ROUTE)
-        .groupBy("route_id")
-        .agg(_distinct_vehicles().alias("vehicles"), F.count(F.lit(1)).alias("events"))
-    )
+    per_route = count_usage(usage_days.where(F.col("route_id") != UNKNOWN_ROUTE), ["route_id"])
     order = [F.col("vehicles").desc(), F.col("route_id").asc()]
     top = per_route.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "route_id", "vehicles", "events")
 
 
-def route_type_distribution(usage: DataFrame, dim_route: DataFrame) -> DataFrame:
+def route_type_distribution(summary: DataFrame, dim_route: DataFrame) -> DataFrame:
     """Usage rows and their share per route type (NULL type is a group)."""
-    per_route = usage.groupBy("route_id").agg(F.count(F.lit(1)).alias("events"))
+    per_route = by_route(summary, "month").groupBy("route_id").agg(F.sum("events").alias("events"))
     typed = per_route.join(F.broadcast(dim_route.select("route_id", "route_type")), "route_id", "left")
     per_type = typed.groupBy("route_type").agg(F.sum("events").cast("bigint").alias("events"))
     total = F.sum("events").over(Window.partitionBy())
@@ -80,35 +66,25 @@ def speed_by_route_hour(pings: DataFrame, token: str = "NVT_") -> DataFrame:
     )
 
 
-def delay_by_route(usage: DataFrame) -> DataFrame:
+def delay_by_route(summary: DataFrame) -> DataFrame:
     """Per route: usage rows, rows with a delay, and the mean delay."""
-    return usage.groupBy("route_id").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count("delay_seconds").alias("delayed"),
-        F.avg("delay_seconds").cast("double").alias("avg_delay_seconds"),
+    totals = by_route(summary, "month").groupBy("route_id").agg(
+        *[F.sum(c).alias(c) for c in ("events", "delayed", "delay_total")]
     )
+    return totals.select("route_id", "events", "delayed", mean_delay().alias("avg_delay_seconds"))
 
 
-def usage_trend(usage: DataFrame) -> DataFrame:
-    """Usage rows and distinct vehicles per day, ISO week (from Monday) and
-    month. One pass: each row is fanned out to its three periods."""
-    d = utc_date("hour_ts")
-    periods = F.array(
-        F.struct(F.lit("day").alias("grain"), d.alias("period_start")),
-        F.struct(F.lit("week").alias("grain"), F.to_date(F.date_trunc("week", d)).alias("period_start")),
-        F.struct(F.lit("month").alias("grain"), F.trunc(d, "month").alias("period_start")),
-    )
-    return (
-        usage.select("vehicle_id", F.explode(periods).alias("p"))
-        .groupBy("p.grain", "p.period_start")
-        .agg(F.count(F.lit(1)).alias("events"), _distinct_vehicles().alias("vehicles"))
+def usage_trend(summary: DataFrame) -> DataFrame:
+    """Usage rows and distinct vehicles per day, ISO week (from Monday) and month."""
+    return summary.where((F.col("grain") != "hour") & F.col("route_id").isNull()).select(
+        "grain", utc_date("period_start").alias("period_start"), "events", "vehicles"
     )
 
 
-def weekday_vs_weekend(usage: DataFrame) -> DataFrame:
+def weekday_vs_weekend(summary: DataFrame) -> DataFrame:
     """Mean usage rows per day for each hour, weekdays against weekends."""
-    per_date_hour = usage.groupBy(utc_date("hour_ts").alias("date"), hour_of("hour_ts").alias("hour")).agg(
-        F.count(F.lit(1)).alias("events")
+    per_date_hour = overall(summary, "hour").select(
+        utc_date("period_start").alias("date"), hour_of("period_start").alias("hour"), "events"
     ).withColumn("is_weekend", is_weekend_day("date"))
     days = per_date_hour.groupBy("is_weekend").agg(F.countDistinct("date").alias("days"))
     events = per_date_hour.groupBy("is_weekend", "hour").agg(F.sum("events").cast("bigint").alias("events"))
@@ -144,14 +120,15 @@ def busiest_stops(usage: DataFrame, dim_stop: DataFrame, k: int = 10) -> DataFra
     )
 
 
-def hourly_heatmap(usage: DataFrame) -> DataFrame:
+def hourly_heatmap(summary: DataFrame) -> DataFrame:
     """Usage rows by weekday (Sunday = 0) and hour, one column per hour."""
     hours = list(range(24))
     p = (
-        usage.select(day_of_week_sun0(utc_date("hour_ts")).alias("day_of_week"), hour_of("hour_ts").alias("hour"))
+        overall(summary, "hour")
+        .select(day_of_week_sun0(utc_date("period_start")).alias("day_of_week"), hour_of("period_start").alias("hour"), "events")
         .groupBy("day_of_week")
         .pivot("hour", hours)
-        .count()
+        .sum("events")
     )
     return p.select(
         "day_of_week",
@@ -159,34 +136,21 @@ def hourly_heatmap(usage: DataFrame) -> DataFrame:
     )
 
 
-def busiest_route(usage: DataFrame):
+def busiest_route(summary: DataFrame) -> Column:
     """Scalar column: the known route with the most usage rows, ties the
     smallest route_id."""
-    per_route = usage.where(F.col("route_id") != UNKNOWN_ROUTE).groupBy("route_id").agg(F.count(F.lit(1)).alias("n"))
+    known = by_route(summary, "month").where(F.col("route_id") != UNKNOWN_ROUTE)
+    per_route = known.groupBy("route_id").agg(F.sum("events").alias("n"))
     return per_route.agg(F.min_by("route_id", F.struct((-F.col("n")).alias("n"), F.col("route_id")))).scalar()
 
 
-def dashboard_slice(
-    usage: DataFrame,
-    dim_time: DataFrame,
-    dim_route: DataFrame,
-    start,
-    end,
-    route_id=None,
-) -> DataFrame:
-    """Usage rows of one route with UTC date in [start, end), with calendar
-    and route attributes. ``route_id=None`` drills into the busiest route."""
-    route = busiest_route(usage) if route_id is None else F.lit(route_id)
-    d = utc_date("hour_ts")
-    rows = usage.where((F.col("route_id") == route) & (d >= F.lit(start).cast("date")) & (d < F.lit(end).cast("date")))
-    cal = dim_time.select(F.col("ts").alias("hour_ts"), "date", "hour", "day_of_week", "is_weekend")
-    return (
-        rows.join(F.broadcast(cal), "hour_ts", "left")
-        .join(F.broadcast(dim_route.select("route_id", "route_name", "route_type")), "route_id", "left")
-        .select(
-            "ping_id", "hour_ts", "date", "hour", "day_of_week", "is_weekend", "route_id", "route_name",
-            "route_type", "stop_id", "vehicle_id", "delay_seconds",
-        )
+def dashboard_slice(usage: DataFrame, dim_route: DataFrame, route_id: str | Column) -> DataFrame:
+    """Usage rows of one route with calendar and route attributes."""
+    return calendar_of(usage.where(F.col("route_id") == F.lit(route_id)), "hour_ts").join(
+        F.broadcast(dim_route.select("route_id", "route_name", "route_type")), "route_id", "left"
+    ).select(
+        "ping_id", "hour_ts", "date", "hour", "day_of_week", "is_weekend", "route_id", "route_name",
+        "route_type", "stop_id", "vehicle_id", "delay_seconds",
     )
 
 

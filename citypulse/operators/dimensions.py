@@ -251,13 +251,16 @@ def attach_day_key(facts: DataFrame, dim_time: DataFrame, time_key_col: str = "t
     return facts.join(hours, time_key_col).join(midnights, "__date").drop("__date")
 
 
-def star_join(facts: DataFrame, dim_time: DataFrame, dim_route: DataFrame, hour_col: str = "hour_ts") -> DataFrame:
-    """Facts with calendar (date, hour, weekday, weekend) and route (name,
-    type) attributes; both dimensions are broadcast."""
-    cal = dim_time.select(F.col("ts").alias(hour_col), "date", "hour", "day_of_week", "is_weekend")
-    return facts.join(F.broadcast(cal), hour_col, "left").join(
-        F.broadcast(dim_route.select("route_id", "route_name", "route_type")), "route_id", "left"
-    )
+def calendar_of(rows: DataFrame, hour_col: str) -> DataFrame:
+    """Adds date, hour, weekday (Sunday = 0) and weekend flag of an hour column. They
+    follow from the hour itself, so no calendar table is read."""
+    d = F.to_date(hour_col)
+    return rows.withColumns({
+        "date": d,
+        "hour": F.hour(hour_col).cast("smallint"),
+        "day_of_week": day_of_week_sun0(d).cast("smallint"),
+        "is_weekend": is_weekend_day(d),
+    })
 
 
 def route_hour_grid(dim_route: DataFrame, target_date) -> DataFrame:

@@ -1,5 +1,4 @@
-"""Route performance rollups of the usage facts: hourly, daily, long-format
-KPIs and per-day load summaries.
+"""Route performance of the usage facts: hourly, daily and long-format KPIs.
 
 All are grouped aggregations; Spark aggregates partially before the shuffle,
 so a route holding a large share of the rows is combined map-side.
@@ -94,18 +93,3 @@ def delay_anomalies(performance: DataFrame, days: int = 7, least_hours: int = 24
         .withColumn("z_score", (delay - F.col("mean")) / F.col("deviation"))
         .select("hour_ts", "route_id", "avg_delay_seconds", "history_hours", "z_score", (F.abs(z) > limit).alias("is_anomaly"))
     )
-
-
-def load_summary(usage: DataFrame) -> DataFrame:
-    """Per UTC date: facts, distinct routes (UNKNOWN counts), distinct hours
-    and distinct non-NULL vehicles."""
-    return (
-        usage.withColumn("load_date", utc_date("hour_ts"))
-        .groupBy("load_date")
-        .agg(
-            F.count(F.lit(1)).alias("facts"),
-            F.countDistinct("route_id").alias("routes"),
-            F.countDistinct("hour_ts").alias("hours"),
-            F.countDistinct("vehicle_id").alias("vehicles"),
-        )
-    )

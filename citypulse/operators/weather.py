@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citypulse.functions import hour_of, hour_start, round_half_up, utc_date
+from citypulse.operators.rollups import overall
 from citypulse.sources.payloads import WEATHER_SCHEMA, is_json_object, parse_minute_utc
 
 CITY_STATION = "METRO_CENTRAL"
@@ -223,16 +224,14 @@ def city_hours(facts: DataFrame, location_code: str = CITY_STATION) -> DataFrame
     return facts.where(F.col("location_code") == location_code).select("hour_ts", *MEASURES, "weather_code")
 
 
-def usage_per_hour(usage: DataFrame) -> DataFrame:
-    return usage.groupBy("hour_ts").agg(
-        F.count(F.lit(1)).alias("events"), F.countDistinct("vehicle_id").alias("vehicles")
-    )
+def usage_per_hour(summary: DataFrame) -> DataFrame:
+    return overall(summary, "hour").select(F.col("period_start").alias("hour_ts"), "events", "vehicles")
 
 
-def usage_vs_temperature(usage: DataFrame, facts: DataFrame) -> DataFrame:
+def usage_vs_temperature(summary: DataFrame, facts: DataFrame) -> DataFrame:
     """Per hour with usage and a city temperature: vehicles, events, temperature."""
     w = city_hours(facts).where(F.col("temperature_c").isNotNull()).select("hour_ts", "temperature_c")
-    return usage_per_hour(usage).join(w, "hour_ts").select("hour_ts", "vehicles", "events", "temperature_c")
+    return usage_per_hour(summary).join(w, "hour_ts").select("hour_ts", "vehicles", "events", "temperature_c")
 
 
 def weather_impact_by_route(performance: DataFrame, facts: DataFrame, labels: DataFrame) -> DataFrame:
@@ -247,13 +246,13 @@ def weather_impact_by_route(performance: DataFrame, facts: DataFrame, labels: Da
     )
 
 
-def rain_impact(usage: DataFrame, facts: DataFrame) -> DataFrame:
+def rain_impact(summary: DataFrame, facts: DataFrame) -> DataFrame:
     """Mean usage rows and distinct vehicles per hour, wet (precipitation
     above 0) against dry hours."""
     w = city_hours(facts).where(F.col("precipitation_mm").isNotNull()).select(
         "hour_ts", F.when(F.col("precipitation_mm") > 0, "wet").otherwise("dry").alias("condition")
     )
-    return usage_per_hour(usage).join(w, "hour_ts").groupBy("condition").agg(
+    return usage_per_hour(summary).join(w, "hour_ts").groupBy("condition").agg(
         F.count(F.lit(1)).alias("hours"),
         F.avg("events").alias("avg_events"),
         F.avg("vehicles").alias("avg_vehicles"),
@@ -270,20 +269,15 @@ def weather_per_period(facts: DataFrame, grain: str) -> DataFrame:
     )
 
 
-def usage_weather_aligned(usage: DataFrame, facts: DataFrame) -> DataFrame:
+def usage_weather_aligned(summary: DataFrame, facts: DataFrame) -> DataFrame:
     """Usage and city weather side by side per hour and per day. Both sides
     are aggregated to the period before the join."""
-    parts = []
-    for grain in ("hour", "day"):
-        period = F.col("hour_ts") if grain == "hour" else F.to_timestamp(utc_date("hour_ts"))
-        u = usage.groupBy(period.alias("period_start")).agg(
-            F.count(F.lit(1)).alias("events"), F.countDistinct("vehicle_id").alias("vehicles")
-        )
-        parts.append(
-            u.join(weather_per_period(facts, grain), "period_start").select(
-                F.lit(grain).alias("grain"), "period_start", "events", "vehicles", *MEASURES
-            )
+    parts = [
+        overall(summary, grain).join(weather_per_period(facts, grain), "period_start").select(
+            "grain", "period_start", "events", "vehicles", *MEASURES
         )
+        for grain in ("hour", "day")
+    ]
     return parts[0].unionByName(parts[1])
 
 

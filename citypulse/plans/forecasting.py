@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from citypulse.operators import dashboards, delay_risk, forecast, weather
 from citypulse.plans.defaults import DEFAULT_TARGET_DATE
 from citypulse.plans.store import Store
-from citypulse.plans.transit import history_dates, hourly_performance, route_dim
+from citypulse.plans.usage_load import route_dim
+from citypulse.plans.kept import history_dates, hourly_performance
 from citypulse.plans.weather_jobs import facts as weather_facts
-from citypulse.session import checkpoint_dir, new_run_dir, use_utc
+from citypulse.session import new_run_dir, use_utc
 from citypulse.sources.tables import read_table
 
 # Dates of the training export, and the first one that retraining only tests on.
@@ -95,8 +96,7 @@ def demand_training_export(
     """Training rows of past dates, written as CSV files with a header for the
     trainer and read back from them."""
     use_utc(spark)
-    checkpoint_dir(spark)
-    performance = hourly_performance(spark, data_dir).checkpoint(eager=True)  # gives history and labels
+    performance = hourly_performance(spark, data_dir)  # gives history and labels
     rows = forecast.labelled_past_features(
         performance, weather_facts(spark, data_dir), route_dim(spark, data_dir), first_date, end_date
     )

@@ -43,16 +43,22 @@ class Store:
                 raise
             return self.spark.createDataFrame([], self.schemas[name]) if name in self.schemas else None
 
-    def _write(self, name: str, df: DataFrame, mode: str) -> None:
+    def _write(self, name: str, df: DataFrame, mode: str, options: dict[str, str] | None = None) -> None:
         part = self.partitions.get(name)
         self.schemas[name] = df.schema
-        w = df.write.mode(mode)
+        w = df.write.mode(mode).options(**(options or {}))
         if part:
             w = w.partitionBy(part).option("partitionOverwriteMode", "dynamic")
         w.parquet(self.path(name))
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        self._write(name, rows, "append")
+    def append(self, name: str, rows: DataFrame, options: dict[str, str] | None = None) -> None:
+        """Add rows; ``options`` go to the Parquet writer."""
+        self._write(name, rows, "append", options)
+
+    def put(self, name: str, rows: DataFrame) -> None:
+        """Replace the partitions present in ``rows``, which must not come from
+        the table itself."""
+        self._write(name, rows, "overwrite")
 
     def overwrite(self, name: str, state: DataFrame) -> DataFrame:
         """Replace the partitions present in ``state`` (all of an

@@ -8,63 +8,25 @@ warehouse and return the stored rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypulse.operators import dimensions, performance, usage
+from citypulse.operators import dimensions, performance, rollups, usage
 from citypulse.plans.defaults import DEFAULT_AS_OF
+from citypulse.plans.kept import hourly_performance, usage_summary
 from citypulse.plans.store import Store
-from citypulse.session import checkpoint_dir, new_run_dir, use_utc
+from citypulse.plans.usage_load import (
+    USAGE_PARTITIONS,
+    batch_hours,
+    load_usage,
+    refresh_hourly_performance,
+    route_dim,
+    run_realtime_load,
+    stop_dim,
+)
+from citypulse.session import new_run_dir, use_utc
 from citypulse.sources.tables import read_table
 
-USAGE_PARTITIONS = {
-    "fact_transport_usage": "date",
-    "fact_route_performance": "date",
-    "fact_route_performance_daily": "kpi_date",
-    "transport_events": "date",
-    "kpi_daily": "kpi_date",
-}
-
-
-def route_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dimensions.dim_route(read_table(spark, data_dir, "gtfs_routes"))
-
-
-def stop_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dimensions.dim_stop(read_table(spark, data_dir, "gtfs_stops"))
-
-
-def usage_facts(
-    spark: SparkSession, data_dir: str, with_stops: bool = False, dates: tuple[Column, Column] | None = None
-) -> DataFrame:
-    """Usage facts of the landed pings, computed without a stored table. Only
-    callers that output a stop ask for the nearest-stop search. With ``dates``
-    only pings from the first date up to the second are read."""
-    use_utc(spark)
-    pings = read_table(spark, data_dir, "vehicle_pings")
-    if dates is not None:
-        start, end = (d.cast("timestamp") for d in dates)
-        pings = pings.where((F.col("recorded_at") >= start) & (F.col("recorded_at") < end))
-    return usage.transport_usage(pings, route_dim(spark, data_dir), stop_dim(spark, data_dir) if with_stops else None)
-
-
-def materialised_usage(spark: SparkSession, data_dir: str, with_stops: bool = False) -> DataFrame:
-    """Usage facts written once to the shared checkpoint folder, for jobs
-    that read them more than once."""
-    checkpoint_dir(spark)
-    return usage_facts(spark, data_dir, with_stops).checkpoint(eager=True)
-
-
-def hourly_performance(spark: SparkSession, data_dir: str, dates: tuple[Column, Column] | None = None) -> DataFrame:
-    return performance.route_performance_hourly(usage_facts(spark, data_dir, dates=dates))
-
-
-def history_dates(target_date: str) -> tuple[Column, Column]:
-    """The four weeks before a target date, which its weekday history covers."""
-    target = F.lit(target_date).cast("date")
-    return F.date_sub(target, 28), target
-
-
 # --- dimensions ---------------------------------------------------------------
 
 def route_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,93 +84,6 @@ def transport_events_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("transport_events").drop("date")
 
 
-def load_usage(store: Store, pings: DataFrame, dim_route: DataFrame, dim_stop: DataFrame | None) -> None:
-    """Append facts of unseen vehicle-hours to the usage table, in one job:
-    only the date partitions the pings touch are read back for the check.
-    Without ``dim_stop`` the facts have no stop."""
-    pings = pings.withColumn("date", F.to_date(F.date_trunc("hour", "recorded_at")))
-    stored = store.touched("fact_transport_usage", pings)
-    new = usage.transport_usage(pings, dim_route, dim_stop, stored).withColumn("date", F.to_date("hour_ts"))
-    # sorted within each file, so hour and route filters skip row groups
-    store.append("fact_transport_usage", new.sortWithinPartitions("date", "hour_ts", "route_id"))
-
-
-def stale_hours(store: Store, dates: DataFrame) -> DataFrame:
-    """Hours of the given dates whose stored performance does not count every
-    stored fact. Facts are only ever added, so these are the hours with new
-    facts, also those of a run that stopped before its performance was written."""
-    hour = ["hour_ts", "date"]
-    counted = store.touched("fact_transport_usage", dates).groupBy(*hour).agg(F.count(F.lit(1)).alias("trips"))
-    current = store.touched("fact_route_performance", dates)
-    if current is not None:
-        known = current.groupBy(*hour).agg(F.sum("total_trips").alias("trips"))
-        counted = counted.join(known, [*hour, "trips"], "left_anti")
-    return counted.select(*hour)
-
-
-def refresh_hourly_performance(store: Store, touched: DataFrame) -> None:
-    """Recompute route performance of the hours with new facts, among the dates
-    of ``touched``, from all stored facts of those hours, and upsert it: other
-    hours of the same date partitions are kept as stored."""
-    dates = touched.select("date").distinct().checkpoint(eager=True)
-    # at most 24 hours for each date
-    hours = stale_hours(store, dates).checkpoint(eager=True)
-    current = store.touched("fact_route_performance", hours)
-    if current is not None and hours.isEmpty():
-        return
-    stored = store.touched("fact_transport_usage", hours)
-    facts = stored.join(F.broadcast(hours), ["hour_ts", "date"], "left_semi")
-    perf = performance.route_performance_hourly(facts).withColumn("date", F.to_date("hour_ts"))
-    if current is None:
-        store.overwrite("fact_route_performance", perf)
-        return
-    kept = current.join(F.broadcast(hours), ["hour_ts", "date"], "left_anti")
-    store.overwrite("fact_route_performance", kept.unionByName(perf))
-
-
-def batch_hours(pings: DataFrame) -> DataFrame:
-    """(hour_ts, date) of the located pings of a batch."""
-    h = usage.located_pings(pings).select(F.date_trunc("hour", "recorded_at").alias("hour_ts"))
-    return h.withColumn("date", F.to_date("hour_ts"))
-
-
-def run_realtime_load(
-    store: Store,
-    staged: DataFrame,
-    dim_route: DataFrame,
-    dim_stop: DataFrame,
-    up_to_id: int | None = None,
-) -> int:
-    """One run of the poll-to-performance job over the staged pings not yet
-    consumed (id above the committed mark, up to ``up_to_id``).
-
-    Steps: new hours into the calendar, facts of unseen vehicle-hours into
-    the usage table, hourly performance of the touched hours upserted, and
-    finally the consumed mark committed. Every step is idempotent, so a run
-    stopped half-way is repaired by the next one. Returns the rows consumed.
-    """
-    progress = store.read("realtime_progress")
-    low = None if progress is None else progress.agg(F.max("high_id")).first()[0]
-    pending = staged if low is None else staged.where(F.col("id") > F.lit(low))
-    # fix the batch by id range, so pings staged while the run goes on wait
-    # for the next run (ids are load serials: new rows get larger ones)
-    high = up_to_id if up_to_id is not None else pending.agg(F.max("id")).first()[0]
-    if high is None:
-        return 0
-    batch = pending.where(F.col("id") <= F.lit(high))
-    summary = batch.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("high_id")).first()
-    if summary["n"] == 0:
-        return 0
-    store.insert_new("dim_time", dimensions.dim_time(batch), ["time_key"])
-    load_usage(store, batch, dim_route, dim_stop)
-    refresh_hourly_performance(store, batch_hours(batch))
-    mark = batch.sparkSession.createDataFrame(
-        [(int(summary["high_id"]), int(summary["n"]))], "high_id bigint, consumed bigint"
-    ).withColumn("committed_at", F.current_timestamp())
-    store.append("realtime_progress", mark)
-    return int(summary["n"])
-
-
 def realtime_vehicle_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poll-to-performance job over all staged pings; returns the hourly
     route performance table."""
@@ -240,7 +115,7 @@ def route_performance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily route KPIs of every date, upserted into the daily table."""
     use_utc(spark)
     store = Store(spark, new_run_dir(spark, "daily"), USAGE_PARTITIONS)
-    daily = performance.route_performance_daily(usage_facts(spark, data_dir))
+    daily = rollups.daily_performance(usage_summary(spark, data_dir))
     store.merge("fact_route_performance_daily", daily, ["kpi_date", "route_id"])
     return store.read("fact_route_performance_daily").select(*performance.DAILY_COLUMNS)
 
@@ -250,7 +125,7 @@ def route_kpi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     dates in the KPI table and leaves weather rows alone."""
     use_utc(spark)
     store = Store(spark, new_run_dir(spark, "kpi"), USAGE_PARTITIONS)
-    daily = performance.route_performance_daily(usage_facts(spark, data_dir))
+    daily = rollups.daily_performance(usage_summary(spark, data_dir))
     rows = performance.route_kpi_daily(daily).checkpoint(eager=True)
     refreshed = [r[0] for r in rows.select("kpi_date").distinct().collect()]
     store.replace("kpi_daily", rows, F.col("kpi_date").isin(refreshed) & F.col("route_id").isNotNull())
@@ -277,5 +152,11 @@ def route_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("route_versions")
 
 
+def dashboard_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the kept warehouse up to date and return its usage summary."""
+    summary = usage_summary(spark, data_dir)
+    return summary.select("grain", "period_start", "route_id", "events", "vehicles", rollups.mean_delay().alias("avg_delay_seconds"))
+
+
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return performance.load_summary(usage_facts(spark, data_dir))
+    return rollups.load_summary(usage_summary(spark, data_dir))

@@ -120,6 +120,15 @@ SELECT CAST(hour_ts AS DATE) AS load_date, count(*) AS facts, count(DISTINCT rou
 FROM usage GROUP BY 1
 """
 
+DASHBOARD_SUMMARY_REFRESH_SQL = "WITH " + _USAGE + """,
+periods AS (
+    SELECT unnest(['hour', 'day', 'week', 'month']) AS grain, * FROM usage
+)
+SELECT grain, CAST(date_trunc(grain, hour_ts) AS TIMESTAMP) AS period_start, route_id, count(*) AS events,
+       count(DISTINCT vehicle_id) AS vehicles, avg(delay_seconds) AS avg_delay_seconds
+FROM periods GROUP BY GROUPING SETS ((1, 2, route_id), (1, 2))
+"""
+
 TRANSPORT_EVENTS_RAW_SQL = "WITH " + _DIMENSIONS + """,
 pts AS (SELECT * FROM vehicle_pings WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
 best AS (

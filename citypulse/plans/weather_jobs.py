@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypulse.functions import convert_speed
-from citypulse.operators import correlation, dimensions, performance, regression, weather
+from citypulse.operators import correlation, dimensions, performance, regression, rollups, weather
 from citypulse.plans.defaults import DEFAULT_AS_OF, DEFAULT_TARGET_DATE
+from citypulse.plans.kept import hourly_performance, usage_summary
 from citypulse.plans.store import Store
-from citypulse.plans.transit import hourly_performance, materialised_usage, usage_facts
-from citypulse.session import checkpoint_dir, new_run_dir, use_utc
+from citypulse.session import new_run_dir, use_utc
 from citypulse.sources.payloads import weather_payload_stage
 from citypulse.sources.tables import read_table
 
@@ -157,7 +157,7 @@ def weather_hour_profile(spark: SparkSession, data_dir: str, target_date: str =
 # --- usage beside weather ------------------------------------------------------------
 
 def usage_vs_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather.usage_vs_temperature(usage_facts(spark, data_dir), facts(spark, data_dir))
+    return weather.usage_vs_temperature(usage_summary(spark, data_dir), facts(spark, data_dir))
 
 
 def weather_impact_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,23 +167,22 @@ def weather_impact_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rain_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather.rain_impact(usage_facts(spark, data_dir), facts(spark, data_dir))
+    return weather.rain_impact(usage_summary(spark, data_dir), facts(spark, data_dir))
 
 
 def usage_weather_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
-    # usage is aggregated twice (per hour and per day): materialise it once
-    return weather.usage_weather_aligned(materialised_usage(spark, data_dir), facts(spark, data_dir))
+    return weather.usage_weather_aligned(usage_summary(spark, data_dir), facts(spark, data_dir))
 
 
 def weather_usage_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations written with their computation time to the correlation table."""
     use_utc(spark)
     store = Store(spark, new_run_dir(spark, "correlation"))
-    usage = materialised_usage(spark, data_dir)  # feeds the hourly and the daily rollup
+    summary = usage_summary(spark, data_dir)
     f = facts(spark, data_dir)
     result = correlation.weather_usage_correlation(
-        performance.route_performance_hourly(usage),
-        performance.route_performance_daily(usage),
+        rollups.hourly_performance(summary),
+        rollups.daily_performance(summary),
         weather.weather_per_period(f, "hour"),
         weather.weather_per_period(f, "day"),
     )
@@ -194,6 +193,4 @@ def weather_usage_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_usage_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a route's hourly trips change with each weather measure while the
     others stay the same."""
-    checkpoint_dir(spark)
-    usage = hourly_performance(spark, data_dir).checkpoint(eager=True)  # gives the hours studied and the trips
-    return regression.weather_usage_regression(usage, facts(spark, data_dir))
+    return regression.weather_usage_regression(hourly_performance(spark, data_dir), facts(spark, data_dir))

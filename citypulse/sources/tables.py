@@ -30,26 +30,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def warehouse_scan(
-    spark: SparkSession,
-    path: str,
-    time_col: str,
-    start=None,
-    end=None,
-) -> DataFrame:
-    """A warehouse table over ``[start, end)`` of ``time_col``.
+def warehouse_scan(table: DataFrame, time_col: str, start=None, end=None) -> DataFrame:
+    """Rows of a stored table over ``[start, end)`` of ``time_col``.
 
     Tables written by this library are partitioned by ``date``; a bound on the
     time column is mirrored onto ``date`` so whole partitions are pruned.
     """
-    df = spark.read.parquet(path)
-    has_date = "date" in df.columns and time_col != "date"
+    has_date = "date" in table.columns and time_col != "date"
     if start is not None:
-        df = df.where(F.col(time_col) >= F.lit(start))
+        start = F.lit(start).cast("timestamp")
+        table = table.where(F.col(time_col) >= start)
         if has_date:
-            df = df.where(F.col("date") >= F.to_date(F.lit(start)))
+            table = table.where(F.col("date") >= F.to_date(start))
     if end is not None:
-        df = df.where(F.col(time_col) < F.lit(end))
+        end = F.lit(end).cast("timestamp")
+        table = table.where(F.col(time_col) < end)
         if has_date:
-            df = df.where(F.col("date") <= F.to_date(F.lit(end)))
-    return df
+            table = table.where(F.col("date") <= F.to_date(end))
+    return table

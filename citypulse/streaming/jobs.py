@@ -26,7 +26,7 @@ from citypulse.operators.usage import USAGE_COLUMNS
 from citypulse.plans.defaults import DEFAULT_AS_OF
 from citypulse.plans.ingest import INGEST_PARTITIONS, run_poll_ingest
 from citypulse.plans.store import Store
-from citypulse.plans.transit import (
+from citypulse.plans.usage_load import (
     USAGE_PARTITIONS,
     load_usage,
     refresh_hourly_performance,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import oracle
 from citypulse.operators import dimensions, performance, weather
 from citypulse.plans import forecasting, transit, transit_sql, usage_dashboards
+from citypulse.plans import kept as kept_plans
 from citypulse.plans.ingest import INGEST_PARTITIONS, sweep
 from citypulse.plans.store import Store
 from citypulse.plans.weather_jobs import refresh_weather_kpis
@@ -18,7 +19,7 @@ from citypulse.sources.tables import read_table
 def test_distinct_vehicle_estimates_stay_within_five_percent(spark):
     folder = oracle.data_dir("sf0.01")
     est = usage_dashboards.approx_route_unique_vehicles(spark, folder)
-    exact = transit.hourly_performance(spark, folder).select("hour_ts", "route_id", "unique_vehicles", "total_trips")
+    exact = kept_plans.hourly_performance(spark, folder).select("hour_ts", "route_id", "unique_vehicles", "total_trips")
     rows = est.join(exact, ["hour_ts", "route_id"], "full_outer").collect()
     assert rows and all(r["unique_vehicles"] is not None and r["unique_vehicles_est"] is not None for r in rows)
     for r in rows:
@@ -57,7 +58,7 @@ def test_publishing_twice_replaces_rows(spark, tmp_path):
 def test_weather_refresh_keeps_route_kpis_and_older_dates(spark, tmp_path):
     folder = oracle.data_dir("sf0.001")
     store = Store(spark, str(tmp_path / "w"), {"kpi_daily": "kpi_date"})
-    daily = performance.route_performance_daily(transit.usage_facts(spark, folder))
+    daily = performance.route_performance_daily(kept_plans.usage_facts(spark, folder))
     route_rows = performance.route_kpi_daily(daily).checkpoint(eager=True)
     old_weather = spark.createDataFrame([(dt.date(2026, 3, 1), None, None, "avg_temp_day", 1.0, dt.datetime(2026, 3, 2))],
                                         "kpi_date date, route_id string, stop_id string, metric_name string, "

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import oracle
 from citypulse.operators.regression import TERMS, weather_usage_regression
 from citypulse.operators.weather import MEASURES
-from citypulse.plans import forecasting, transit
+from citypulse.plans import forecasting, kept
 from citypulse.plans.warehouse import star_schema_load
 
 
@@ -23,7 +23,7 @@ def test_star_holds_every_usage_fact_once_and_repeats(spark, tmp_path, scale):
     first = _sorted(star_schema_load(spark, data_dir, folder=folder), ["ping_id"])
     again = _sorted(star_schema_load(spark, data_dir, folder=folder), ["ping_id"])
     pd.testing.assert_frame_equal(first, again)
-    usage = _sorted(transit.usage_facts(spark, data_dir, with_stops=True), ["ping_id"])
+    usage = _sorted(kept.usage_facts(spark, data_dir), ["ping_id"])
     same = ["ping_id", "route_id", "stop_id", "vehicle_id", "delay_seconds"]
     pd.testing.assert_frame_equal(first[same], usage[same], check_dtype=False)
     assert set(first.loc[first.route_id == "UNKNOWN", "route_key"]) <= {0}
@@ -39,7 +39,7 @@ def test_past_rows_equal_the_features_of_their_date(spark):
         got = _sorted(exported.where(F.col("service_date") == day).drop("total_trips"), ["route_id", "hour"])
         want = _sorted(forecasting.forecast_features(spark, data_dir, day), ["route_id", "hour"])
         pd.testing.assert_frame_equal(got.rename(columns={"service_date": "forecast_date"}), want)
-    trips = transit.hourly_performance(spark, data_dir).select(
+    trips = kept.hourly_performance(spark, data_dir).select(
         F.to_date("hour_ts").alias("service_date"), "route_id", F.hour("hour_ts").alias("hour"), F.col("total_trips").alias("seen"))
     both = exported.join(trips, ["service_date", "route_id", "hour"], "left")
     assert both.where(F.col("total_trips") != F.coalesce("seen", F.lit(0))).isEmpty()
