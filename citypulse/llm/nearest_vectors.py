@@ -222,7 +222,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, most: int = MOST, sh
     nodes = steps.store(nodes.select("ids", "embedding", F.size("embedding").alias("length")))
     shards = nodes.groupBy("length").agg(F.ceil(F.count(F.lit(1)) / shard_rows).cast("int").alias("shards"))
     dealt = nodes.join(shards, "length").withColumn("shard", F.pmod(F.xxhash64(F.col("ids")[0]), "shards").cast("int")).drop("shards")
-    graph = dealt.groupBy("length", "shard").applyInArrow(_build, "length int, ids array<bigint>, embedding array<double>, shard int, place int, edges array<int>")
+    # a task for each shard, however small they are
+    tasks = shards.agg(F.sum("shards")).first()[0] or 1
+    graph = dealt.repartition(tasks, "length", "shard").groupBy("length", "shard").applyInArrow(_build, "length int, ids array<bigint>, embedding array<double>, shard int, place int, edges array<int>")
     graph = steps.store(graph)
 
     asked = steps.store(_usable(queries))

@@ -281,24 +281,34 @@ def usage_weather_aligned(summary: DataFrame, facts: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def drop_late(observations: DataFrame, carried_max=None, horizon_days: int = 2) -> DataFrame:
+def receipts(observations: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """For every moment at which payloads were received, the latest observation time
+    among them (``received_at``, ``latest``); ``earlier`` holds those of other batches."""
+    rows = observations.select("received_at", F.col("recorded_at").alias("latest"))
+    if earlier is not None:
+        rows = rows.unionByName(earlier)
+    return rows.groupBy("received_at").agg(F.max("latest").alias("latest"))
+
+
+def drop_late(observations: DataFrame, earlier: DataFrame | None = None, horizon_days: int = 2) -> DataFrame:
     """Observations whose time is not more than ``horizon_days`` before the
-    latest observation time among payloads received strictly earlier
-    (``carried_max`` covers payloads of earlier batches).
+    latest observation time among payloads received strictly earlier.
+
+    ``earlier`` has the :func:`receipts` of earlier batches. As they keep the moment
+    of receipt, payloads received together are judged alike in whichever batches
+    they come, and a repeated batch is judged as before.
 
     The running maximum is taken in two levels so no window holds more than
     one receipt day: a prefix maximum over the (small) per-day table, and a
     strictly-earlier maximum within each day.
     """
-    o = observations.withColumn("__rday", F.to_date("received_at")).withColumn("__rt", F.unix_micros("received_at"))
-    per_day = o.groupBy("__rday").agg(F.max("recorded_at").alias("__day_max"))
-    days = per_day.select(
-        "__rday",
-        F.max("__day_max").over(Window.orderBy("__rday").rowsBetween(Window.unboundedPreceding, -1)).alias("__before"),
+    times = receipts(observations, earlier).withColumn("day", F.to_date("received_at"))
+    days = times.groupBy("day").agg(F.max("latest").alias("day_latest")).select(
+        "day", F.max("day_latest").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)).alias("days_before")
     )
-    within = Window.partitionBy("__rday").orderBy("__rt").rangeBetween(Window.unboundedPreceding, -1)
-    o = o.withColumn("__earlier", F.max("recorded_at").over(within)).join(F.broadcast(days), "__rday", "left")
-    carried = F.lit(None).cast("timestamp") if carried_max is None else F.lit(carried_max).cast("timestamp")
-    prior = F.greatest(carried, F.col("__before"), F.col("__earlier"))
-    late = F.coalesce(F.col("recorded_at") < prior - F.make_dt_interval(days=F.lit(horizon_days)), F.lit(False))
-    return o.where(~late).drop("__rday", "__rt", "__earlier", "__before")
+    within = Window.partitionBy("day").orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
+    before = times.withColumn("day_before", F.max("latest").over(within)).join(days, "day")
+    bound = F.greatest("days_before", "day_before") - F.make_dt_interval(days=F.lit(horizon_days))
+    bounds = before.select("received_at", bound.alias("oldest")).where(F.col("oldest").isNotNull())
+    kept = observations.join(bounds, "received_at", "left").where(F.col("oldest").isNull() | (F.col("recorded_at") >= F.col("oldest")))
+    return kept.select(*observations.columns)

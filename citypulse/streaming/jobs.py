@@ -85,14 +85,13 @@ def route_performance_stream(store: Store, usage_source: DataFrame) -> None:
 
 def weather_facts_stream(store: Store, source: DataFrame, as_of: str, horizon_days: int = 2) -> None:
     """Per batch: quarantine, drop payloads past the lateness horizon, merge
-    observations, rebuild the facts of the touched hours."""
+    observations, rebuild the facts of the touched hours. The receipts written last
+    tell later batches what had been observed when; weather brings a few an hour."""
     def handle(batch: DataFrame, _: int) -> None:
         batch = batch.checkpoint(eager=True)
         store.insert_new("quarantine", weather.quarantine_unparseable(batch, "weather_payloads"), ["source_table", "id", "reason"])
         parsed = weather.parse_observations(batch, as_of).checkpoint(eager=True)
-        state = store.read("weather_stream_state")
-        carried = None if state is None else state.agg(F.max("max_recorded_at")).first()[0]
-        kept = weather.drop_late(parsed, carried, horizon_days)
+        kept = weather.drop_late(parsed, store.read("weather_receipts"), horizon_days)
         merged = merge_observations_into(store, kept)
         hours = merged.select(F.date_trunc("hour", "recorded_at").alias("hour_ts")).distinct().withColumn(
             "date", F.to_date("hour_ts")
@@ -104,7 +103,7 @@ def weather_facts_stream(store: Store, source: DataFrame, as_of: str, horizon_da
         obs = obs.join(F.broadcast(hours), ["hour_ts", "date"], "left_semi").drop("hour_ts")
         facts = weather.hourly_facts_from_observations(obs).withColumn("date", F.to_date("hour_ts"))
         store.merge("fact_weather_conditions", facts, ["location_code", "hour_ts"])
-        store.append("weather_stream_state", parsed.agg(F.max("recorded_at").alias("max_recorded_at")))
+        store.append("weather_receipts", weather.receipts(parsed).coalesce(1))
 
     run_stream(source, handle, store.path("_checkpoints/weather"))
 

@@ -110,5 +110,21 @@ def test_payloads_beyond_the_lateness_horizon_are_dropped(spark):
         ("d", dt.datetime(2026, 3, 1, 0, 0), dt.datetime(2026, 3, 10, 0, 5)),    # same receipt time as a: kept
     ], "payload_id string, recorded_at timestamp, received_at timestamp")
     assert sorted(r["payload_id"] for r in weather.drop_late(obs).collect()) == ["a", "c", "d"]
-    carried = sorted(r["payload_id"] for r in weather.drop_late(obs, "2026-03-20 00:00:00").collect())
-    assert carried == []
+    earlier = spark.createDataFrame([(dt.datetime(2026, 3, 9), dt.datetime(2026, 3, 20))], "received_at timestamp, latest timestamp")
+    assert weather.drop_late(obs, earlier).count() == 0
+
+
+def test_lateness_does_not_depend_on_how_batches_are_cut(spark):
+    # b and c arrive together with a newer one, and d after all of them
+    rows = [("a", "2026-03-07 00:00", "2026-03-10 00:00"), ("b", "2026-03-07 01:00", "2026-03-10 01:00"),
+            ("c", "2026-03-12 00:00", "2026-03-10 01:00"), ("d", "2026-03-08 00:00", "2026-03-10 01:00"),
+            ("e", "2026-03-09 00:00", "2026-03-10 02:00"), ("f", "2026-03-10 00:00", "2026-03-11 00:00")]
+    obs = spark.createDataFrame(rows, "payload_id string, recorded_at string, received_at string")
+    obs = obs.withColumns({c: F.to_timestamp(c) for c in ("recorded_at", "received_at")})
+    names = lambda df: {r["payload_id"] for r in df.collect()}
+    assert names(weather.drop_late(obs)) == {"a", "b", "c", "d", "f"}
+    for cut in "abcdef":
+        first, rest = obs.where(F.col("payload_id") <= cut), obs.where(F.col("payload_id") > cut)
+        seen = weather.receipts(first)
+        assert names(weather.drop_late(first)) | names(weather.drop_late(rest, seen)) == {"a", "b", "c", "d", "f"}
+        assert names(weather.drop_late(first, seen)) == names(weather.drop_late(first))  # a batch repeated after a stop
