@@ -1,12 +1,14 @@
 """Forecast jobs over a folder of landed tables; each takes ``(spark, data_dir)``.
 
-Training writes the fitted pipelines and the route mapping under the run
-folder (Spark ML ``save`` and Parquet); scoring loads both back, so a
-model trained once serves every nightly run.
+Every training saves its model and route mapping as a new version beside the
+earlier ones and points to it. Scoring loads the current version, so a model
+trained once serves every nightly run.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from citypulse.operators import dashboards, delay_risk, forecast, weather
 from citypulse.plans.defaults import DEFAULT_TARGET_DATE
 from citypulse.plans.store import Store
 from citypulse.plans.usage_load import route_dim
-from citypulse.plans.kept import history_dates, hourly_performance
+from citypulse.plans.kept import history_dates, hourly_performance, kept_folder
 from citypulse.plans.weather_jobs import facts as weather_facts
 from citypulse.session import new_run_dir, use_utc
 from citypulse.sources.tables import read_table
@@ -45,27 +47,45 @@ def training_set_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.training_set(training, forecast.route_code_mapping(training))
 
 
+def save_version(store: Store, model: PipelineModel, mapping: DataFrame, report: DataFrame) -> None:
+    """Save a model with its route mapping and quality as the next version, then
+    point to it. Earlier versions stay; a run stopped before the last step leaves
+    the current one as it was."""
+    folder = f"models/{uuid.uuid4().hex}"
+    model.write().save(store.path(f"{folder}/forest"))
+    store.put(f"{folder}/route_mapping", mapping)
+    store.append("current_model", report.select("*", F.lit(folder).alias("folder"), F.current_timestamp().alias("saved_at")))
+
+
+def current_model(store: Store) -> tuple[PipelineModel, DataFrame] | None:
+    """The model saved last and its route mapping, or None without any."""
+    versions = store.read("current_model")
+    if versions is None:
+        return None
+    folder = versions.agg(F.max_by("folder", "saved_at")).first()[0]
+    return PipelineModel.load(store.path(f"{folder}/forest")), store.read(f"{folder}/route_mapping")
+
+
 def train_and_save(store: Store, training: DataFrame, seed: int = 42) -> DataFrame:
-    """Fit the demand model on the non-holdout rows, save model and mapping
-    under the store, and return (model_version, train_rows, test_rows, r2)."""
-    mapping = forecast.route_code_mapping(training)
-    store.overwrite("route_mapping", mapping)
-    mapping = store.read("route_mapping")
-    rows = forecast.training_set(training, mapping, flag_missing_vehicles=True).withColumn("__test", forecast.holdout_flag(seed=seed))
-    rows = rows.checkpoint(eager=True)
-    model = forecast.DemandModel.fit(rows.where(~F.col("__test")), seed=seed)
-    model.save(store.path("demand_model"))
-    return forecast.holdout_report(model.transform(rows), "__test")
+    """Fit the demand model on the non-holdout rows, save it as the current version,
+    and return its report (see :func:`forecast.holdout_report`)."""
+    mapping = forecast.route_code_mapping(training).checkpoint(eager=True)
+    rows = forecast.training_set(training, mapping).withColumn("held_out", forecast.holdout_flag(seed=seed)).checkpoint(eager=True)
+    model = forecast.fit_forest(rows.where(~F.col("held_out")), seed=seed)
+    report = forecast.holdout_report(model.transform(rows), "held_out").checkpoint(eager=True)
+    save_version(store, model, mapping, report)
+    return report
 
 
-def load_model(store: Store) -> tuple[forecast.DemandModel, DataFrame]:
-    return forecast.DemandModel.load(store.path("demand_model")), store.read("route_mapping")
+def model_store(spark: SparkSession, data_dir: str) -> Store:
+    """Models trained on the landed tables in ``data_dir``, and what they forecast."""
+    return Store(spark, f"{kept_folder(spark, data_dir)}/demand", {"fact_route_predictions": "forecast_date"})
 
 
 def demand_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the exported rows and report the holdout R-squared."""
-    store = Store(spark, new_run_dir(spark, "demand-model"))
-    return train_and_save(store, read_table(spark, data_dir, "demand_training")).checkpoint(eager=True)
+    """Train on the exported rows and report the holdout R-squared. The model becomes
+    the one that :func:`next_day_forecast` uses."""
+    return train_and_save(model_store(spark, data_dir), read_table(spark, data_dir, "demand_training"))
 
 
 def publish(store: Store, scored: DataFrame) -> None:
@@ -74,20 +94,18 @@ def publish(store: Store, scored: DataFrame) -> None:
                 ["predicted_trips", "model_version"])
 
 
-def next_day_forecast(
-    spark: SparkSession, data_dir: str, target_date: str = DEFAULT_TARGET_DATE, folder: str | None = None
-) -> DataFrame:
-    """Score the target date's features with the model and mapping saved under
-    ``folder`` and publish the predictions there. Without a folder a model is
-    trained first, in a new one."""
+def next_day_forecast(spark: SparkSession, data_dir: str, target_date: str = DEFAULT_TARGET_DATE) -> DataFrame:
+    """Score the target date's features with the current model and publish the
+    predictions. A model is trained only if none was ever saved."""
     use_utc(spark)
-    store = Store(spark, folder or new_run_dir(spark, "forecast"))
-    if folder is None:
-        train_and_save(store, read_table(spark, data_dir, "demand_training")).collect()
-    model, mapping = load_model(store)
+    store = model_store(spark, data_dir)
+    if current_model(store) is None:
+        train_and_save(store, read_table(spark, data_dir, "demand_training"))
+    model, mapping = current_model(store)
     scored = forecast.predict_demand(forecast_features(spark, data_dir, target_date), model, mapping)
     publish(store, scored)
-    return store.read("fact_route_predictions")
+    published = store.read("fact_route_predictions").where(F.col("forecast_date") == F.lit(target_date).cast("date"))
+    return published.select(*scored.columns)
 
 
 def demand_training_export(
@@ -101,8 +119,9 @@ def demand_training_export(
         performance, weather_facts(spark, data_dir), route_dim(spark, data_dir), first_date, end_date
     )
     folder = new_run_dir(spark, "demand-export")
-    rows.write.option("header", True).option("escape", '"').csv(folder)
-    return spark.read.schema(rows.schema).option("header", True).option("escape", '"').csv(folder)
+    as_it_is = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    rows.write.options(**as_it_is).csv(folder)
+    return spark.read.schema(rows.schema).options(**as_it_is).csv(folder)
 
 
 def demand_model_retrain(spark: SparkSession, data_dir: str, test_from: str = RETRAIN_TEST_START) -> DataFrame:
@@ -114,7 +133,7 @@ def demand_model_retrain(spark: SparkSession, data_dir: str, test_from: str = RE
     before = F.col("service_date") < F.lit(test_from).cast("date")
     store.overwrite("route_mapping", forecast.route_code_mapping(exported.where(before)))
     rows = forecast.encode_routes(exported, store.read("route_mapping"))
-    model = forecast.fit_trips_forest(rows.where(before), ["service_date", "route_id", "hour"])
+    model = forecast.fit_forest(rows.where(before), "total_trips", "predicted_trips", ["service_date", "route_id", "hour"])
     model.write().save(store.path("trips_model"))
     scored = PipelineModel.load(store.path("trips_model")).transform(rows.where(~before)).select(
         "service_date", "route_id", "hour", "unique_vehicles", "predicted_trips", F.col("total_trips").alias("actual_trips")

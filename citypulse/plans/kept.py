@@ -104,16 +104,21 @@ def refresh(store: Store, pings: DataFrame, dim_route: DataFrame, dim_stop: Data
     refresh_summary(store, dates)
 
 
+def kept_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where everything kept for the landed tables in ``data_dir`` lies."""
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{warehouse_root(spark)}/kept-{name}"
+
+
 def kept_warehouse(spark: SparkSession, data_dir: str) -> Store:
     """The warehouse of the landed tables in ``data_dir``, brought up to date."""
     use_utc(spark)
     path = table_path(data_dir, "vehicle_pings")
-    name = hashlib.sha256(path.encode()).hexdigest()[:16]
     with _TURN:
         # only the list of files is read, not what they hold
         landed = spark.read.format("binaryFile").load(path).select("path", "length", F.col("modificationTime").alias("modified"))
         for version in itertools.count():
-            store = Store(spark, f"{warehouse_root(spark)}/kept-{name}/{version}", USAGE_PARTITIONS)
+            store = Store(spark, f"{kept_folder(spark, data_dir)}/usage-{version}", USAGE_PARTITIONS)
             loaded = store.read("loaded_files")
             if loaded is None or loaded.join(landed, _FILE, "left_anti").isEmpty():
                 break
