@@ -77,12 +77,26 @@ def check_references(values: DataFrame, reference: DataFrame, check_name: str) -
     )
 
 
-def check_constraints(df: DataFrame, rule_name: str, table_name: str, ok: Column) -> DataFrame:
-    """Rows checked and failed by one rule; a NULL outcome fails."""
-    return df.agg(
-        F.count(F.lit(1)).alias("checked"),
-        F.count_if(~F.coalesce(ok, F.lit(False))).alias("failed"),
-    ).select(F.lit(rule_name).alias("rule_name"), F.lit(table_name).alias("table_name"), "checked", "failed")
+def check_constraints(df: DataFrame, table_name: str, rules: dict[str, Column]) -> DataFrame:
+    """Rows checked and failed by each rule, all in one scan. A rule is True for a good
+    row; a NULL outcome fails."""
+    failed = [F.count_if(~F.coalesce(ok, F.lit(False))).alias(name) for name, ok in rules.items()]
+    counts = df.agg(F.count(F.lit(1)).alias("checked"), *failed)
+    return counts.unpivot("checked", list(rules), "rule_name", "failed").select(
+        "rule_name", F.lit(table_name).alias("table_name"), "checked", "failed"
+    )
+
+
+def vehicle_failures() -> list[tuple[str, Column]]:
+    """Rules on pings, each with a column that is True on failure."""
+    return [*((n, out_of_range(c, lo, hi)) for n, c, lo, hi in VEHICLE_RULES), ("vehicle_id_not_null", F.col("vehicle_id").isNull())]
+
+
+def failures_by_date(pings: DataFrame, date: Column) -> DataFrame:
+    """Per date: pings and how many fail each rule, one column a rule."""
+    return pings.groupBy(date.alias("date")).agg(
+        F.count(F.lit(1)).alias("checked"), *[F.count_if(failed).alias(name) for name, failed in vehicle_failures()]
+    )
 
 
 def in_range(col: str, low: int, high: int) -> Column:

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypulse.functions import utc_date
-from citypulse.operators import rollups
+from citypulse.operators import quality, rollups
 from citypulse.plans.store import Store
 from citypulse.plans.usage_load import USAGE_PARTITIONS, load_usage, route_dim, stop_dim
 from citypulse.session import use_utc, warehouse_root
@@ -98,10 +98,15 @@ def _store_summary(store: Store, rows: DataFrame) -> None:
 
 
 def refresh(store: Store, pings: DataFrame, dim_route: DataFrame, dim_stop: DataFrame) -> None:
-    """Load the facts of newly landed pings and refresh the summary."""
-    dates = pings.select(utc_date("recorded_at").alias("date")).distinct().checkpoint(eager=True)
+    """Load the facts of newly landed pings and refresh the summary. The scan that tells
+    their dates also counts the rows failing each quality rule (``load_quality``)."""
+    checked = quality.failures_by_date(pings, utc_date("recorded_at")).checkpoint(eager=True)
+    dates = checked.select("date")
     load_usage(store, pings, dim_route, dim_stop, dates)
     refresh_summary(store, dates)
+    rules = [name for name, _ in quality.vehicle_failures()]
+    counts = checked.unpivot(["date", "checked"], rules, "rule_name", "failed")
+    store.append("load_quality", counts.withColumn("loaded_at", F.current_timestamp()))
 
 
 def kept_folder(spark: SparkSession, data_dir: str) -> str:

@@ -74,16 +74,18 @@ def calendar_constraint_check(spark: SparkSession, data_dir: str, as_of: str = D
     cal = dimensions.dim_time(read_table(spark, data_dir, "vehicle_pings"), as_of)
     r = quality.in_range
     return _union([
-        quality.check_constraints(train, "hour_range", "demand_training", r("hour", 0, 23)),
-        quality.check_constraints(train, "weekday_range", "demand_training", r("day_of_week", 0, 6)),
-        quality.check_constraints(train, "month_range", "demand_training", r("month", 1, 12)),
-        quality.check_constraints(train, "weekend_flag", "demand_training", F.col("is_weekend").isin(0, 1)),
-        quality.check_constraints(train, "holiday_flag", "demand_training", F.col("is_holiday").isin(0, 1)),
-        quality.check_constraints(train, "weekday_matches_date", "demand_training",
-                                  quality.weekday_matches("service_date", "day_of_week")),
-        quality.check_constraints(forecasts, "forecast_hour_range", "forecast_history", r("hour", 0, 23)),
-        quality.check_constraints(cal, "calendar_ranges", "time_dimension",
-                                  r("hour", 0, 23) & r("day_of_week", 0, 6) & r("week", 1, 53) & r("month", 1, 12)),
+        quality.check_constraints(train, "demand_training", {
+            "hour_range": r("hour", 0, 23),
+            "weekday_range": r("day_of_week", 0, 6),
+            "month_range": r("month", 1, 12),
+            "weekend_flag": F.col("is_weekend").isin(0, 1),
+            "holiday_flag": F.col("is_holiday").isin(0, 1),
+            "weekday_matches_date": quality.weekday_matches("service_date", "day_of_week"),
+        }),
+        quality.check_constraints(forecasts, "forecast_history", {"forecast_hour_range": r("hour", 0, 23)}),
+        quality.check_constraints(cal, "time_dimension", {
+            "calendar_ranges": r("hour", 0, 23) & r("day_of_week", 0, 6) & r("week", 1, 53) & r("month", 1, 12),
+        }),
     ])
 
 
@@ -104,11 +106,9 @@ def freshness_check(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
 
 
 def report_rows(pings: DataFrame, readings: DataFrame, as_of) -> DataFrame:
-    vehicle_rules = [(n, quality.out_of_range(c, lo, hi)) for n, c, lo, hi in quality.VEHICLE_RULES]
-    vehicle_rules.append(("vehicle_id_not_null", F.col("vehicle_id").isNull()))
     weather_rules = [(n, quality.out_of_range(c, lo, hi)) for n, c, lo, hi in quality.WEATHER_RULES]
     weather_rules.append(("weather_code_not_null", F.col("weather_code").isNull()))
-    return quality.quality_report(pings, "vehicle_pings", "id", vehicle_rules, as_of).unionByName(
+    return quality.quality_report(pings, "vehicle_pings", "id", quality.vehicle_failures(), as_of).unionByName(
         quality.quality_report(readings, "weather_readings", "observation_id", weather_rules, as_of)
     )
 

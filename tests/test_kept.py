@@ -9,7 +9,7 @@ import helpers as h
 import oracle
 from citypulse.operators import rollups
 from citypulse.operators.dimensions import dim_route, dim_stop
-from citypulse.plans import kept, transit, transit_sql, usage_dashboards
+from citypulse.plans import kept, quality_jobs, transit, transit_sql, usage_dashboards
 from citypulse.plans.store import Store
 from citypulse.plans.usage_load import USAGE_PARTITIONS
 from citypulse.sources.tables import warehouse_scan
@@ -98,6 +98,13 @@ def test_only_new_files_are_loaded_and_a_rewritten_folder_starts_anew(spark, tmp
     assert kept.usage_facts(spark, str(folder)).count() <= 10
 
 
+def test_rules_are_counted_during_the_load(spark):
+    folder = oracle.data_dir("odd")
+    counted = kept.kept_warehouse(spark, folder).read("load_quality").groupBy("rule_name").agg({"failed": "sum"}).collect()
+    report = quality_jobs.data_quality_report(spark, folder).where("table_name = 'vehicle_pings'").collect()
+    assert dict(map(tuple, counted)) == {r["rule_name"]: r["failed_count"] for r in report}
+
+
 def test_dashboards_read_neither_pings_nor_other_dates(spark):
     folder = oracle.data_dir("sf0.001")
     for job in (usage_dashboards.usage_trend, usage_dashboards.top_routes, usage_dashboards.vehicles_by_hour, transit.load_summary):
