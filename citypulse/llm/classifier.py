@@ -29,14 +29,22 @@ from pyspark.sql import functions as F
 from citypulse.llm.tables import fold, read_corpus, stratified_ids
 from citypulse.llm.words import hash_words, slices, utf8_bytes
 
-# Labelled texts learned from for each label, latent dimensions, voting neighbours.
+# Labelled texts learned from for each label, and latent dimensions.
 SAMPLE = 1500
 DIMENSIONS = 48
-NEIGHBOURS = 15
-# Bytes of usual text added to each text's shares, and the weight of the shares
-# beside the three-byte runs.
-USUAL_BYTES = 60
-SHAPE_WEIGHT = 4.0
+
+
+class Settings(NamedTuple):
+    """Bytes of usual text added to each text's shares, the weight of the shares beside
+    the three-byte runs, and the number of voting neighbours."""
+
+    usual_bytes: float
+    shape_weight: float
+    neighbours: int
+
+
+# Chosen by cross-validation among the texts learned from.
+SETTINGS = Settings(200, 2.0, 5)
 _TERMS = 512
 _CHUNK = 1 << 19
 _KINDS = 6
@@ -55,6 +63,7 @@ class QualityModel(NamedTuple):
     vectors: np.ndarray
     labels: np.ndarray
     votes: np.ndarray
+    settings: Settings
 
 
 def term_counts(column: pa.Array) -> np.ndarray:
@@ -91,14 +100,28 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
 
 
-def _weigh(counts: np.ndarray, weight: np.ndarray, usual: np.ndarray) -> np.ndarray:
+def _weigh(counts: np.ndarray, weight: np.ndarray, usual: np.ndarray, settings: Settings) -> np.ndarray:
     """Terms by logarithm and rarity, to length 1; shares by square root."""
     runs, shares, size = counts[:, :_TERMS], counts[:, _TERMS:-1], counts[:, -1:]
-    drawn = (shares * size + usual * USUAL_BYTES) / (size + USUAL_BYTES)
-    return np.concatenate([_unit(np.log1p(runs) * weight), SHAPE_WEIGHT * np.sqrt(drawn)], axis=1)
+    drawn = (shares * size + usual * settings.usual_bytes) / np.maximum(size + settings.usual_bytes, 1)
+    return np.concatenate([_unit(np.log1p(runs) * weight), settings.shape_weight * np.sqrt(drawn)], axis=1)
 
 
-def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE) -> QualityModel | None:
+def fit(counts: np.ndarray, quality: np.ndarray, number: dict[int, int], settings: Settings) -> QualityModel:
+    """Latent vectors of labelled texts, given by their :func:`term_counts`. ``number``
+    says how many texts of each label there are in all."""
+    order = np.lexsort([*counts.T[::97], quality])
+    counts, quality = counts[order], quality[order]
+    weight = np.log((1 + len(counts)) / (1 + (counts[:, :_TERMS] > 0).sum(0))) + 0.1
+    usual = counts[:, _TERMS:-1].mean(0)
+    terms = _weigh(counts, weight, usual, settings)
+    _, vectors = np.linalg.eigh(terms.T @ terms)
+    axes = vectors[:, ::-1][:, :DIMENSIONS]
+    votes = np.array([number[q] / np.count_nonzero(quality == q) for q in quality])
+    return QualityModel(weight, usual, axes, _unit(terms @ axes).astype(np.float32), quality, votes / votes.max(), settings)
+
+
+def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE, settings: Settings = SETTINGS) -> QualityModel | None:
     """Learn ``quality`` from up to ``per_label`` texts of each label (0 and 1).
 
     Votes are weighted so that both labels count as often as they occur in all
@@ -120,34 +143,27 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE) -> Qualit
         return None
     counts = np.stack([x.values.to_numpy() for x in found.column("counts").combine_chunks()]).astype(np.float64)
     quality = found.column("quality").to_numpy()
-    order = np.lexsort([*counts.T[::97], quality])
-    counts, quality = counts[order], quality[order]
-    weight = np.log((1 + len(counts)) / (1 + (counts[:, :_TERMS] > 0).sum(0))) + 0.1
-    usual = counts[:, _TERMS:-1].mean(0)
-    terms = _weigh(counts, weight, usual)
-    _, vectors = np.linalg.eigh(terms.T @ terms)
-    axes = vectors[:, ::-1][:, :DIMENSIONS]
     number = {r["quality"]: r["n"] for r in labels.groupBy("quality").agg(F.count(F.lit(1)).alias("n")).collect()}
-    votes = np.array([number[q] / np.count_nonzero(quality == q) for q in quality])
-    return QualityModel(weight, usual, axes, _unit(terms @ axes).astype(np.float32), quality, votes / votes.max())
+    return fit(counts, quality, number, settings)
 
 
-def _vote(column: pa.Array, model: QualityModel, neighbours: int) -> np.ndarray:
-    counts = term_counts(column)
-    x = _unit(_weigh(counts, model.weight, model.usual) @ model.axes).astype(np.float32)
+def vote(counts: np.ndarray, model: QualityModel) -> np.ndarray:
+    """Scores of texts given by their :func:`term_counts`."""
+    x = _unit(_weigh(counts, model.weight, model.usual, model.settings) @ model.axes).astype(np.float32)
     near = x @ model.vectors.T
-    k = min(neighbours, near.shape[1])
+    k = min(model.settings.neighbours, near.shape[1])
     best = np.argpartition(-near, k - 1, axis=1)[:, :k]
     weight = np.maximum(np.take_along_axis(near, best, 1), 0).astype(np.float64) * model.votes[best]
     total = weight.sum(1)
     return np.where(total > 0, (weight * model.labels[best]).sum(1) / np.maximum(total, 1e-12), 0.5)
 
 
-def score_quality(docs: DataFrame, model: QualityModel | None, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """Add ``quality_score`` (0 to 1, higher is better) to ``docs``."""
+def score_quality(docs: DataFrame, model: QualityModel | None, name: str = "quality_score") -> DataFrame:
+    """Add a column ``name`` (0 to 1, higher is better) to ``docs``; one it has is replaced."""
+    plain = docs.drop(name)
     has_word = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     if model is None:
-        return docs.withColumn("quality_score", F.when(has_word, 0.5).otherwise(0.0))
+        return plain.withColumn(name, F.when(has_word, 0.5).otherwise(0.0))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,12 +171,11 @@ def score_quality(docs: DataFrame, model: QualityModel | None, neighbours: int =
             for batch in slices(whole, "text"):
                 for first in range(0, batch.num_rows, 1024):
                     part = batch.slice(first, 1024)
-                    voted = pa.array(_vote(part.column("text"), shared.value, neighbours))
-                    yield pa.RecordBatch.from_arrays([*part.columns, voted], [*part.schema.names, "quality_score"])
+                    voted = pa.array(vote(term_counts(part.column("text")), shared.value))
+                    yield pa.RecordBatch.from_arrays([*part.columns, voted], [*part.schema.names, name])
 
-    plain = docs.drop("quality_score")
-    scored = plain.mapInArrow(score, plain.withColumn("quality_score", F.lit(0.0)).schema)
-    return scored.withColumn("quality_score", F.when(has_word, F.col("quality_score")).otherwise(0.0))
+    scored = plain.mapInArrow(score, plain.withColumn(name, F.lit(0.0)).schema)
+    return scored.withColumn(name, F.when(has_word, F.col(name)).otherwise(0.0))
 
 
 def learned_from(key: str = "doc_id"):

@@ -158,10 +158,13 @@ def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     runs = later_copies(docs.select("doc_id", "text").withColumns(identity), min_words, steps).distinct()
     runs = runs.groupBy("id", "version").agg(F.collect_list(F.struct("pos", "size")).alias("runs"))
     runs = runs.select(F.col("id").alias("run_id"), F.col("version").alias("run_version"), "runs")
-    on = (identity["id"] == F.col("run_id")) & (identity["version"] == F.col("run_version"))
-    joined = docs.join(runs, on, "left").drop("run_id", "run_version")
-    result = joined.drop("text", "runs").withColumns({"text": F.lit(None).cast("string"), "n_lines": F.lit(None).cast("int"), "n_removed": F.lit(None).cast("int")})
-    return joined.mapInArrow(_without, result.schema).select(*docs.columns, "n_lines", "n_removed")
+    # the caller's other columns travel in one, so that none meets a name used here
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
+    carried = docs.select(others, "text", identity["id"].alias("id"), identity["version"].alias("version"))
+    joined = carried.join(runs, (F.col("id") == F.col("run_id")) & (F.col("version") == F.col("run_version")), "left").select("row", "text", "runs")
+    result = joined.select("row", "text", F.lit(None).cast("int").alias("n_lines"), F.lit(None).cast("int").alias("n_removed"))
+    cut = joined.mapInArrow(_without, result.schema).select("row.*", "text", "n_lines", "n_removed")
+    return cut.select(*docs.columns, "n_lines", "n_removed")
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

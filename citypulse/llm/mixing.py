@@ -122,17 +122,13 @@ def mix_plan(
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it, with the
     columns of ``docs``, range-sorted by virtual time. See :func:`mix_plan`."""
-    plan = mix_plan(docs, **options).where("times > 0").select(
-        F.col("doc_id").alias("mix_id"), F.col("source").alias("mix_source"), F.col("size").alias("mix_size"), "times", "virtual_time", "source_size", "target"
-    )
-    on = (
-        F.col("doc_id").eqNullSafe(F.col("mix_id"))
-        & F.col("source").eqNullSafe(F.col("mix_source"))
-        & (word_count(F.col("text")) == F.col("mix_size"))
-    )
-    served = docs.join(plan, on).withColumn("serving", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
+    plan = mix_plan(docs, **options).where("times > 0").withColumnsRenamed({"doc_id": "of_id", "source": "of_source", "size": "of_size"})
+    # the caller's columns travel in one, so that none meets a name of the plan
+    carried = docs.select(F.struct("*").alias("row"), "doc_id", F.col("source").alias("from"), word_count(F.col("text")).alias("words"))
+    on = F.col("doc_id").eqNullSafe(F.col("of_id")) & F.col("from").eqNullSafe(F.col("of_source")) & (F.col("words") == F.col("of_size"))
+    served = carried.join(plan, on).withColumn("serving", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
     time = F.col("virtual_time") + F.col("serving") * F.col("source_size") / F.col("target")
-    return served.orderBy(time, "doc_id").select(*[docs[c] for c in docs.columns])
+    return served.orderBy(time, "doc_id").select("row.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,10 +65,11 @@ def _bits(depth: Column) -> Column:
 def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
     """Add ``doc_bytes``, ``shard``, ``shard_depth``, ``shard_bytes`` and ``oversized`` to every document."""
     steps = Steps(docs.sparkSession, "shards")
-    rows = docs.drop(*RESULT)
-    columns = rows.columns
-    rows = rows.withColumn("doc_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
-    rows = rows.withColumn("place", F.xxhash64("doc_id", "text")).withColumn("part", F.spark_partition_id())
+    # the caller's columns travel in one, so that none meets a name used here
+    rows = docs.drop(*RESULT).select(
+        F.struct("*").alias("row"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("doc_bytes"),
+        F.xxhash64("doc_id", "text").alias("place"), F.spark_partition_id().alias("part"),
+    )
     total = rows.agg(F.sum("doc_bytes")).first()[0] or 0
     low = min(max(0, math.ceil(math.log2(max(total, 1) / limit))), HASH_BITS - PASS_BITS)
     placed = None
@@ -77,19 +78,19 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
         directory = steps.store(_directory(rows, low, high, limit))
         found = rows.withColumn("leaf", _prefix(high)).join(directory, "leaf")
         fitting = found.where("depth is not null").select(
-            *columns, "doc_bytes", _bits(F.col("depth")).alias("shard"), F.col("depth").alias("shard_depth"),
+            "row", "doc_bytes", _bits(F.col("depth")).alias("shard"), F.col("depth").alias("shard_depth"),
             F.col("bucket_bytes").alias("shard_bytes"), F.lit(False).alias("oversized"),
         )
         placed = fitting if placed is None else placed.unionByName(fitting)
         if directory.where("depth is null and single").limit(1).count():
-            placed = placed.unionByName(_pages(found.where("depth is null and single"), columns, high, limit))
+            placed = placed.unionByName(_pages(found.where("depth is null and single"), high, limit))
         if high == HASH_BITS or not directory.where("depth is null and not single").limit(1).count():
-            return placed
+            return placed.select("row.*", *RESULT)
         rows = found.where("depth is null and not single").drop("leaf", "depth", "bucket_bytes", "single")
         low = high + 1
 
 
-def _pages(rows: DataFrame, columns: list[str], depth: int, limit: int) -> DataFrame:
+def _pages(rows: DataFrame, depth: int, limit: int) -> DataFrame:
     """Pages for equal rows that exceed the limit together. Each input partition
     fills its own pages, so no task needs all of them."""
     nth = F.row_number().over(Window.partitionBy("place", "part").orderBy("doc_bytes")) - 1
@@ -98,7 +99,7 @@ def _pages(rows: DataFrame, columns: list[str], depth: int, limit: int) -> DataF
     size = F.sum("doc_bytes").over(Window.partitionBy("place", "part", "page"))
     name = F.concat_ws(".", _bits(F.lit(depth)), F.hex("place"), "part", "page")
     return rows.select(
-        *columns, "doc_bytes", name.alias("shard"), F.lit(depth).alias("shard_depth"), size.alias("shard_bytes"),
+        "row", "doc_bytes", name.alias("shard"), F.lit(depth).alias("shard_depth"), size.alias("shard_bytes"),
         (F.col("doc_bytes") > limit).alias("oversized"),
     )
 

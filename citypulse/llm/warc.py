@@ -26,18 +26,24 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import math
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypulse.llm.tables import Steps, read_corpus
 
 ROLL_BYTES = 64 << 20
+# Payload a task writes, up to this many tasks, and ids looked at to place each range.
+PART_BYTES = 16 << 20
+MOST_PARTS = 10_000
+PART_SAMPLE = 40
 ARCHIVE_DATE = "2026-01-01T00:00:00Z"
 MANIFEST = pa.schema([("file", pa.string()), ("records", pa.int64()), ("file_bytes", pa.int64()), ("file_sha256", pa.string())])
 RECORD = pa.schema([
@@ -134,6 +140,23 @@ def _values(column: pa.Array) -> Iterator:
     return (x.as_py() for x in column)
 
 
+def _in_parts(rows: DataFrame, pages: DataFrame) -> DataFrame:
+    """Deal ``rows`` to tasks by ranges of ``page_id``, with the range's number as ``part``.
+
+    Spark's own range partitioning samples anew in each run, and files would end
+    elsewhere. Here the ranges follow from the pages alone: they split the ids of
+    smallest hash evenly. Rows without an id come last.
+    """
+    size = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
+    parts = min(MOST_PARTS, math.ceil(size / PART_BYTES))
+    sample = pages.where("page_id is not null").select("page_id").orderBy(F.xxhash64("page_id")).limit(PART_SAMPLE * parts)
+    ids = sorted(r["page_id"] for r in sample.collect())
+    bounds = ids[PART_SAMPLE::PART_SAMPLE] or ids[:1] or [0]
+    splits = [-math.inf, *sorted({float(i) for i in bounds}), math.inf]
+    ranges = Bucketizer(splits=splits, inputCol="page_id", outputCol="range", handleInvalid="keep")
+    return ranges.transform(rows).withColumn("part", F.col("range").cast("int")).repartitionById(len(splits), "part")
+
+
 def write_archives(pages: DataFrame, uri: str, roll_bytes: int = ROLL_BYTES, date: str = ARCHIVE_DATE) -> DataFrame:
     """Write ``pages`` (``page_id``, ``url``, ``html``) below ``uri``, a new folder
     all executors can reach, and return the manifest: one row a file."""
@@ -149,11 +172,11 @@ def write_archives(pages: DataFrame, uri: str, roll_bytes: int = ROLL_BYTES, dat
         notes.select("page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"), "digest", F.col("kept").alias("refers_to"))
         .withColumn("note", F.lit(0)), allowMissingColumns=True,
     )
-    ordered = both.repartitionByRange(F.col("page_id").asc_nulls_last()).sortWithinPartitions(
+    ordered = _in_parts(both, pages).sortWithinPartitions(
         F.col("page_id").asc_nulls_last(), "digest", F.col("note").asc_nulls_last(), "url"
     )
     schema = "file string, records long, file_bytes long, file_sha256 string"
-    files = ordered.select(F.spark_partition_id().alias("part"), "page_id", "url", "html", "digest", "refers_to", "note").mapInArrow(
+    files = ordered.select("part", "page_id", "url", "html", "digest", "refers_to", "note").mapInArrow(
         _with_notes(f"{uri}/archives", roll_bytes, date), schema
     )
     files.write.parquet(f"{uri}/manifest")

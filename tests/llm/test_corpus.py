@@ -10,6 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from citypulse.llm import contamination, embedding_pairs, jaccard_join, line_runs, mixing, passages, sharding, warc
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id long"
@@ -243,6 +244,42 @@ def test_archives_round_trip(spark, tmp_path):
     assert sorted(map(tuple, again)) == sorted(map(tuple, manifest))
 
 
+def test_archives_of_many_parts_are_written_alike(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "PART_BYTES", 20_000)
+    df = spark.range(9000).selectExpr("if(id % 900 = 5, null, id * id) page_id", "'u' url", "repeat(cast(id % 4000 as string), 12) html")
+    first, second = (
+        sorted(map(tuple, warc.write_archives(rows, f"file://{tmp_path}/{k}", roll_bytes=9000).collect()))
+        for k, rows in enumerate((df.repartition(3), df.repartition(7, "html")))
+    )
+    assert len(first) > 20
+    assert first == second
+    assert warc.read_archives(spark, f"file://{tmp_path}/0").count() == 9000
+
+
+# Every name that the operators use for columns of their own.
+OWN_NAMES = """row words times target source_size virtual_time of_id of_source of_size serving copies size budget middle
+served depth single place part leaf first last page doc_bytes_ runs run_id run_version version pos need most
+key doc_key quality_score class_id kept score item_id""".split()
+
+
+def test_columns_of_any_name_come_back_unchanged(spark, monkeypatch):
+    texts = [(i, f"line {i % 7} of some words that are long enough\nown {i} " * 3) for i in range(60)]
+    docs = spark.createDataFrame([(i, t, "a", *range(i, i + len(OWN_NAMES))) for i, t in texts],
+                                 f"doc_id long, text string, source string, {', '.join(f'`{n}` long' for n in OWN_NAMES)}")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    benchmark = spark.createDataFrame([(1, "nothing like any of these five or more")], "item_id long, text string")
+    tables = {"labels": labels, "benchmark": benchmark}
+    monkeypatch.setattr(corpus_pipeline, "read_corpus", lambda spark, folder, name: tables[name])
+    steps = [lambda d, f=f: f(spark, d, "") for _, f in corpus_pipeline.STAGES]
+    for step in (*steps, line_runs.dedup_lines, lambda d: sharding.assign_shards(d, 500)):
+        result = step(docs)
+        assert [c for c in result.columns if c in docs.columns] == docs.columns
+        rows = result.collect()
+        assert rows
+        for r in rows:
+            assert [r[n] for n in OWN_NAMES] == list(range(r["doc_id"], r["doc_id"] + len(OWN_NAMES)))
+
+
 def test_empty_tables(spark):
     docs = make(spark, [])
     benchmark = spark.createDataFrame([], "item_id long, text string")
