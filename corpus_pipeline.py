@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypulse.llm import classifier, contamination, jaccard_join, mixing, sharding
-from citypulse.llm.tables import Steps, read_corpus
+from citypulse.llm.tables import Steps, free_name, read_corpus
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier scores below one half."""
+    """Drop documents that the quality classifier scores below one half. Null texts
+    and those without a word score 0 and go too."""
     labels = read_corpus(spark, data_dir, "labels").where(classifier.learned_from())
-    scored = classifier.score_quality(docs, classifier.train(docs, labels))
-    return scored.where("quality_score >= 0.5").select(*docs.columns)
+    score = free_name(docs, "quality_score")
+    scored = classifier.score_quality(docs, classifier.train(docs, labels), score)
+    return scored.where(F.col(score) >= 0.5).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,13 +31,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     texts under one id are documents of their own. Rows without an id are in no
     class; of those with equal texts one stays.
     """
-    keyed = docs.withColumn("doc_key", F.xxhash64("doc_id", "text"))
-    named = keyed.where("doc_id is not null")
-    classes = jaccard_join.jaccard_classes(named.select(F.col("doc_key").alias("doc_id"), "text"))
-    members = named.select("doc_id", "doc_key").distinct().join(classes.select(F.col("doc_id").alias("doc_key"), "class_id"), "doc_key")
-    first = members.groupBy("class_id").agg(F.min(F.struct("doc_id", "doc_key")).alias("first")).select("first.doc_key")
-    kept = first.unionByName(keyed.where("doc_id is null").select("doc_key"))
-    return keyed.join(kept, "doc_key", "left_semi").dropDuplicates(["doc_key"]).select(*docs.columns)
+    key = free_name(docs, "doc_key")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    named = keyed.where("doc_id is not null").select("doc_id", "text", F.col(key).alias("key"))
+    classes = jaccard_join.jaccard_classes(named.select(F.col("key").alias("doc_id"), "text"))
+    members = named.select("doc_id", "key").distinct().join(classes.select(F.col("doc_id").alias("key"), "class_id"), "key")
+    first = members.groupBy("class_id").agg(F.min(F.struct("doc_id", "key")).alias("first")).select(F.col("first.key").alias(key))
+    kept = first.unionByName(keyed.where("doc_id is null").select(key))
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
