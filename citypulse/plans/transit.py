@@ -8,12 +8,14 @@ warehouse and return the stored rows.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypulse.operators import dimensions, performance, rollups, usage
+from citypulse.operators import dimensions, gaps, performance, rollups, usage
 from citypulse.plans.defaults import DEFAULT_AS_OF
-from citypulse.plans.kept import hourly_performance, usage_summary
+from citypulse.plans.kept import hourly_performance, usage_facts, usage_summary
 from citypulse.plans.store import Store
 from citypulse.plans.usage_load import (
     USAGE_PARTITIONS,
@@ -26,6 +28,14 @@ from citypulse.plans.usage_load import (
 )
 from citypulse.session import new_run_dir, use_utc
 from citypulse.sources.tables import read_table
+# Week searched for missing service.
+GAP_WEEK = ("2026-03-23", "2026-03-30")
+# Time column of each feed, and the seconds in which a delivery is due.
+FEEDS = {
+    "vehicle_pings": ("recorded_at", 600),
+    "vehicle_polls": ("received_at", 600),
+    "weather_payloads": ("received_at", 3600),
+}
 
 # --- dimensions ---------------------------------------------------------------
 
@@ -160,3 +170,20 @@ def dashboard_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.load_summary(usage_summary(spark, data_dir))
+
+
+def service_gap_report(spark: SparkSession, data_dir: str, start: str = GAP_WEEK[0], end: str = GAP_WEEK[1]) -> DataFrame:
+    """Hours in which a route that regularly runs at that time showed no vehicle, from
+    the stored facts of these dates and of the three weeks before."""
+    earlier = F.lit(start).cast("timestamp") - F.make_dt_interval(days=F.lit(21))
+    return gaps.service_gaps(usage_facts(spark, data_dir, (earlier, F.lit(end))), route_dim(spark, data_dir), start, end)
+
+
+def feed_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a feed delivered nothing although it was due."""
+    use_utc(spark)
+    feeds = [
+        read_table(spark, data_dir, name).select(F.lit(name).alias("feed"), F.col(time).alias("at"), F.lit(every).alias("every"))
+        for name, (time, every) in FEEDS.items()
+    ]
+    return gaps.feed_gaps(functools.reduce(DataFrame.unionByName, feeds))

@@ -129,6 +129,33 @@ SELECT grain, CAST(date_trunc(grain, hour_ts) AS TIMESTAMP) AS period_start, rou
 FROM periods GROUP BY GROUPING SETS ((1, 2, route_id), (1, 2))
 """
 
+SERVICE_GAP_REPORT_SQL = "WITH " + _USAGE + """,
+ran AS (SELECT hour_ts, route_id, count(*) AS trips FROM usage GROUP BY ALL),
+hours AS (
+    SELECT unnest(generate_series(TIMESTAMP '2026-03-23', TIMESTAMP '2026-03-29 23:00', INTERVAL 1 HOUR)) AS hour_ts
+)
+SELECT h.hour_ts, r.route_id, (a.trips + b.trips + c.trips) / 3.0 AS expected_trips
+FROM hours h CROSS JOIN (SELECT route_id FROM dim_route WHERE route_id <> 'UNKNOWN') r
+JOIN ran a ON a.route_id = r.route_id AND a.hour_ts = h.hour_ts - INTERVAL 7 DAY
+JOIN ran b ON b.route_id = r.route_id AND b.hour_ts = h.hour_ts - INTERVAL 14 DAY
+JOIN ran c ON c.route_id = r.route_id AND c.hour_ts = h.hour_ts - INTERVAL 21 DAY
+WHERE h.hour_ts IN (SELECT hour_ts FROM ran)
+  AND NOT EXISTS (SELECT 1 FROM ran n WHERE n.route_id = r.route_id AND n.hour_ts = h.hour_ts)
+"""
+
+FEED_GAP_REPORT_SQL = """
+WITH times AS (
+    SELECT 'vehicle_pings' AS feed, 600 AS every, recorded_at AS t FROM vehicle_pings
+    UNION ALL SELECT 'vehicle_polls', 600, received_at FROM vehicle_polls
+    UNION ALL SELECT 'weather_payloads', 3600, received_at FROM weather_payloads
+),
+slots AS (SELECT DISTINCT feed, every, CAST(floor(epoch_us(t) / 1000000 / every) AS BIGINT) AS slot FROM times),
+steps AS (SELECT *, lag(slot) OVER (PARTITION BY feed ORDER BY slot) AS before FROM slots)
+SELECT feed, make_timestamp((before + 1) * every * 1000000) AS gap_start, make_timestamp(slot * every * 1000000) AS gap_end,
+       slot - before - 1 AS missed_slots
+FROM steps WHERE slot > before + 1
+"""
+
 TRANSPORT_EVENTS_RAW_SQL = "WITH " + _DIMENSIONS + """,
 pts AS (SELECT * FROM vehicle_pings WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
 best AS (
