@@ -2,10 +2,15 @@
 
 Each text's five-word shingles give a MinHash signature, cut into bands. Texts
 that agree in any band are candidates; the numbers of bands and rows follow from
-the recall wanted at the threshold. Candidates meet in blocks, and every pair in
-a block is decided on the full shingle sets, as a matrix product of incidence
-rows. Links are counted there and not listed, so a group of thousands of near
-copies costs no more rows than it has texts.
+the recall wanted at the threshold. The text with the smallest id of a band hash
+is its head, and candidates meet at the heads they have in common. Near copies
+agree with the same few heads, so their texts travel a few times and not once a
+band. Texts that only share a template with a chain of others never meet them.
+
+A head's texts are compared in blocks: pairs are decided on the full shingle sets,
+as a matrix product of incidence rows, at the smallest head they share. Links are
+counted there and not listed, so a group of thousands of near copies costs no more
+rows than it has texts.
 
 Equal texts are joined once and stand for all their copies.
 
@@ -82,8 +87,25 @@ def _sign(bands: int, rows: int):
     return sign
 
 
+def _shared(owner: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """How many values each two of ``size`` owners have in common. No owner has a value twice."""
+    _, column, holders = np.unique(values, return_inverse=True, return_counts=True)
+    # a value of one owner alone is in no intersection
+    several = holders[column] > 1
+    owner, column = owner[several], np.unique(column[several], return_inverse=True)[1]
+    by_column = np.argsort(column, kind="stable")
+    owner, column = owner[by_column], column[by_column]
+    common = np.zeros((size, size), dtype=np.float64)
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+        at = slice(*np.searchsorted(column, [low, low + _COLUMNS]))
+        has = np.zeros((size, min(_COLUMNS, int(column[-1]) + 1 - low)), dtype=np.float32)
+        has[owner[at], column[at] - low] = 1
+        common += has @ has.T
+    return common
+
+
 def _meet(similarity: float):
-    """Count links between the texts of two parts of a candidate group, or within one."""
+    """Count links between the texts of two parts of a head's group, or within one."""
 
     def meet(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("first", "ascending"), ("k1", "ascending"), ("k2", "ascending")]).combine_chunks()
@@ -99,23 +121,17 @@ def _meet(similarity: float):
         new[1:] = (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])
         grams, owner = grams[new], owner[new]
         sizes = np.bincount(owner, minlength=len(ids))
-        _, column, shared = np.unique(grams, return_inverse=True, return_counts=True)
-        # a shingle of one text alone is in no intersection
-        several = shared[column] > 1
-        owner, column = owner[several], np.unique(column[several], return_inverse=True)[1]
-        by_column = np.argsort(column, kind="stable")
-        owner, column = owner[by_column], column[by_column]
-        common = np.zeros((len(ids), len(ids)), dtype=np.float64)
-        for low in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
-            at = slice(*np.searchsorted(column, [low, low + _COLUMNS]))
-            has = np.zeros((len(ids), min(_COLUMNS, int(column[-1]) + 1 - low)), dtype=np.float32)
-            has[owner[at], column[at] - low] = 1
-            common += has @ has.T
+        common = _shared(owner, grams, len(ids))
         close = common / np.maximum(sizes[:, None] + sizes[None, :] - common, 1) >= similarity
         close[again] = close[:, again] = False
         np.fill_diagonal(close, False)
         if rows.column("one")[0].as_py() != rows.column("two")[0].as_py():
             close &= part[:, None] != part[None, :]
+        # pairs that also share a smaller head are counted there
+        heads = rows.column("heads").combine_chunks()
+        head, holder = heads.flatten().to_numpy(), np.repeat(np.arange(len(ids)), heads.value_lengths().to_numpy())
+        smaller = head < rows.column("head")[0].as_py()
+        close &= _shared(holder[smaller], head[smaller], len(ids)) == 0
         number = close @ copies
         found = number > 0
         root = ids[local_components(len(ids), *np.nonzero(close))]
@@ -158,24 +174,22 @@ def jaccard_classes(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
 def _links(keyed: DataFrame, texts: DataFrame, similarity: float, steps: Steps) -> DataFrame:
     """Verified links between different texts: (``first``, ``n``, ``root``), a row for
     each block a text has links in."""
-    buckets = texts.select("first", F.explode("bands").alias("band"))
+    buckets = texts.select("k1", "k2", "first", F.explode("bands").alias("band"))
     heads = buckets.groupBy("band").agg(F.min("first").alias("head"), F.max("first").alias("last")).where("head < last").drop("last")
-    stars = buckets.join(heads, "band").select(F.col("first").alias("a"), F.col("head").alias("b"))
-    rough = connected_components(stars, steps)
-    rough = rough.unionByName(rough.select(F.col("component").alias("node"), "component").distinct())
-    grouped = texts.drop("bands").join(rough, F.col("first") == F.col("node")).drop("node")
-    parts = grouped.groupBy("component").agg(
+    # at most one head for each band of a text
+    places = buckets.join(heads, "band").groupBy("k1", "k2").agg(F.collect_set("head").alias("heads"))
+    grouped = steps.store(texts.drop("bands").join(places, ["k1", "k2"]).withColumn("head", F.explode("heads")))
+    parts = grouped.groupBy("head").agg(
         F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("words") / BLOCK_WORDS)).alias("parts")
     )
-    placed = grouped.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("first"), "parts"))
-    wanted = placed.select("first", "k1", "k2", "copies", "component", "part", "parts")
-    met = keyed.join(wanted, ["k1", "k2"]).where("doc_id = first")
+    placed = grouped.join(parts, "head").withColumn("part", F.pmod(F.xxhash64("first"), "parts"))
+    met = keyed.join(placed.drop("words"), ["k1", "k2"]).where("doc_id = first")
     met = met.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     met = met.select(
-        "first", "k1", "k2", "copies", "component", "part", "text",
+        "first", "k1", "k2", "copies", "head", "heads", "part", "text",
         F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"),
     )
-    return steps.store(met.groupBy("component", "one", "two").applyInArrow(_meet(similarity), "first long, n long, root long"))
+    return steps.store(met.groupBy("head", "one", "two").applyInArrow(_meet(similarity), "first long, n long, root long"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

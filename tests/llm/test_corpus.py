@@ -114,6 +114,27 @@ def test_jaccard_classes_match_all_pairs(spark, monkeypatch, block):
     assert all(r["kept"] == (i == r["class_id"]) for i, r in got.items())
 
 
+def test_texts_that_share_a_template_meet_few_others(spark, monkeypatch):
+    """A template chains most of these texts by their bands, though none are alike."""
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    template = " ".join(word() for _ in range(60))
+    texts = [(i, " ".join([template, *(word() for _ in range(100))])) for i in range(1500)]
+    stored = []
+
+    class Kept(jaccard_join.Steps):
+        def store(self, rows):
+            stored.append(super().store(rows))
+            return stored[-1]
+
+    monkeypatch.setattr(jaccard_join, "Steps", Kept)
+    found = jaccard_join.jaccard_classes(make(spark, texts)).collect()
+    assert all((r["n_links"], r["class_id"]) == (0, r["doc_id"]) for r in found)
+    groups = next(s for s in stored if "head" in s.columns).groupBy("head").count().collect()
+    assert groups
+    assert max(r["count"] for r in groups) < 150
+
+
 def test_embedding_links_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embedding_pairs, "CELL", 20)
     rng = np.random.default_rng(4)
