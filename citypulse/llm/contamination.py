@@ -3,8 +3,8 @@
 Every benchmark item has a 64-bit SimHash of its weighted five-word shingles. A
 document is read in windows as long as the item, each with a SimHash of its own.
 A multi-index finds all items within the Hamming radius: the fingerprints are cut
-into four blocks, and two fingerprints no more than 15 bits apart differ by at
-most three bits in one of them. Candidates are verified by the exact weighted
+into four blocks, and two fingerprints no more than 19 bits apart differ by at
+most four bits in one of them. Candidates are verified by the exact weighted
 Jaccard similarity of window and item.
 
 Only windows that share a shingle with an item are looked at; no other window can
@@ -38,10 +38,12 @@ from citypulse.llm.words import Words, hash_words, shingles, slices
 
 SHINGLE = 5
 SIMILARITY = 0.8
-RADIUS = 15
+RADIUS = 19
 # Items in one broadcast index.
-ITEMS = 2000
+ITEMS = 1000
 _BLOCKS = 4
+# Sums of weights may fall this short of a similarity that is reached exactly.
+_ROUNDING = 1e-9
 _FILTER_BITS = 22
 LEAK_SCHEMA = "item_id long, similarity double, start_word long, n_words long"
 
@@ -183,7 +185,7 @@ def _leaks_of(grams: np.ndarray, at: np.ndarray, hit: np.ndarray, index: Benchma
                     continue
                 start = int(part[window])
                 score = _similarity(grams[start : start + size], index.sets[item], index)
-                if score >= similarity and (score, -start) > (found.get(item, (0.0, 0))[0], -found.get(item, (0.0, 0))[1]):
+                if score >= similarity - _ROUNDING and (score, -start) > (found.get(item, (0.0, 0))[0], -found.get(item, (0.0, 0))[1]):
                     found[int(item)] = (score, start)
     return found
 

@@ -2,9 +2,11 @@
 
 On the unit sphere a cosine of at least ``c`` is a distance of at most
 ``sqrt(2 - 2c)``. Vectors go to the nearest of a set of sampled pivots, the top
-level. Two cells meet in a task only where their covering radii allow a pair that
-close, and a vector travels there only if its own distance allows it. Within a
-task each cell is a cover tree: nested levels whose radii halve. Both trees are
+level. A vector travels to another cell only if one that close to it can lie there:
+within the cell's covering radius, and beyond the plane halfway between both pivots.
+Vectors of a tight cluster thus stay in few cells, however wide the others are.
+Cells with more vectors than a task should hold are split, and the parts meet too.
+Within a task each part is a cover tree: nested levels whose radii halve. Both trees are
 walked together; a pair of nodes is dropped when their centres are further apart
 than the threshold plus both covering radii, and linked as a whole when even
 their furthest members are close enough. Other pairs are decided vector by vector
@@ -36,7 +38,7 @@ from citypulse.llm.components import connected_components, local_components
 from citypulse.llm.tables import Steps, read_corpus
 
 COSINE = 0.9
-# Vectors a cell should hold, and pivots at most (they are broadcast).
+# Vectors a part of a cell should hold, and pivots at most (they are broadcast).
 CELL = 3000
 MOST_PIVOTS = 4096
 # Rounding of single-precision bounds; pairs this close to one are always looked at.
@@ -50,6 +52,13 @@ def _unit(column: pa.Array, length: int) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def _short(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that their distances to all pivots stay small."""
+    for b in batches:
+        for first in range(0, b.num_rows, rows):
+            yield b.slice(first, rows)
+
+
 def _distance(dots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2.0 - 2.0 * dots, 0.0))
 
@@ -218,8 +227,19 @@ def _first_reach(cosine: float) -> float:
     return 2.0 ** math.floor(math.log2(math.sqrt(2 - 2 * cosine)))
 
 
+def may_reach(x: np.ndarray, home: np.ndarray, pivots: np.ndarray, radius: np.ndarray, limit: float) -> np.ndarray:
+    """Which cells (columns) can hold a vector within ``limit`` of each of ``x``."""
+    dots, rows = x @ pivots.T, np.arange(len(x))
+    inside = _distance(dots) <= radius[None, :] + limit + SLACK
+    # vectors of a cell lie on its side of the plane halfway between two pivots
+    halfway = dots[rows, home][:, None] - dots <= limit * _distance(pivots[home] @ pivots.T) + SLACK
+    near = inside & halfway
+    near[rows, home] = True
+    return near
+
+
 def _first_level(cosine: float):
-    """Cover a cell once, so that the tasks it takes part in need not do it again."""
+    """Cover a part once, so that the tasks it takes part in need not do it again."""
 
     def cover(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("vec_id").combine_chunks()
@@ -230,12 +250,12 @@ def _first_level(cosine: float):
 
 
 def _meet(cosine: float):
-    """Links between the two cells of a group of rows, or within its only cell."""
+    """Links between the two parts in a group of rows, or within its only one."""
 
     def meet(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
         ids, copies = rows.column("vec_id").to_numpy(), rows.column("copies").to_numpy()
-        own = rows.column("home").to_numpy() == rows.column("one").to_numpy()
+        own = rows.column("part").to_numpy() == rows.column("one").to_numpy()
         x = _unit(rows.column("embedding").combine_chunks(), rows.column("length")[0].as_py())
         smallest = math.sqrt(2 - 2 * cosine) / 4
         sides = [np.flatnonzero(own), np.flatnonzero(~own)]
@@ -307,30 +327,36 @@ def _search(vectors: DataFrame, cosine: float, steps: Steps) -> DataFrame:
         pivots = spark.sparkContext.broadcast(_unit(sample.column(0).combine_chunks(), length))
 
         def settle(batches: Iterator[pa.RecordBatch], pivots=pivots, length=length) -> Iterator[pa.RecordBatch]:
-            for b in batches:
+            for b in _short(batches):
                 dots = _unit(b.column("embedding"), length) @ pivots.value.T
                 home = dots.argmax(1)
                 away = _distance(dots[np.arange(len(home)), home])
                 yield pa.RecordBatch.from_arrays([*b.columns, pa.array(home.astype(np.int32)), pa.array(away)], [*b.schema.names, "home", "away"])
 
-        settled = own.select("vec_id", "copies", "embedding", "length").mapInArrow(settle, schema)
-        settled = steps.store(settled.groupBy("home").applyInArrow(_first_level(cosine), f"{schema}, centre int"))
-        radius = np.full(wanted, -np.inf)
-        for r in settled.groupBy("home").agg(F.max("away").alias("radius")).collect():
-            radius[r["home"]] = r["radius"]
-
-        def travel(batches: Iterator[pa.RecordBatch], pivots=pivots, length=length, radius=radius) -> Iterator[pa.RecordBatch]:
-            for b in batches:
-                home = b.column("home").to_numpy()
-                gap = _distance(_unit(b.column("embedding"), length) @ pivots.value.T)
-                near = gap <= radius[None, :] + limit + SLACK
-                near[np.arange(len(home)), home] = True
-                row, other = np.nonzero(near)
-                ends = [np.minimum(home[row], other), np.maximum(home[row], other)]
-                rows = b.select(["vec_id", "copies", "embedding", "length", "home", "centre"]).take(pa.array(row))
+        settled = steps.store(own.select("vec_id", "copies", "embedding", "length").mapInArrow(settle, schema))
+        # one row for each pivot
+        radius, parts = np.full(wanted, -np.inf), np.zeros(wanted, dtype=np.int64)
+        for r in settled.groupBy("home").agg(F.max("away").alias("radius"), F.count(F.lit(1)).alias("n")).collect():
+            radius[r["home"]], parts[r["home"]] = r["radius"], math.ceil(r["n"] / CELL)
+        begins = np.cumsum(parts) - parts
+        many_parts = F.element_at(F.lit(parts.tolist()), F.col("home") + 1)
+        first_part = F.element_at(F.lit(begins.tolist()), F.col("home") + 1)
+        settled = settled.withColumn("part", (first_part + F.pmod(F.xxhash64("vec_id"), many_parts)).cast("int"))
+        settled = steps.store(settled.groupBy("part").applyInArrow(_first_level(cosine), f"{schema}, part int, centre int"))
+
+        def travel(
+            batches: Iterator[pa.RecordBatch], pivots=pivots, length=length, radius=radius, parts=parts
+        ) -> Iterator[pa.RecordBatch]:
+            cell = np.repeat(np.arange(len(parts)), parts)
+            for b in _short(batches):
+                home, part = b.column("home").to_numpy(), b.column("part").to_numpy()
+                near = may_reach(_unit(b.column("embedding"), length), home, pivots.value, radius, limit)
+                row, other = np.nonzero(near[:, cell])
+                ends = [np.minimum(part[row], other), np.maximum(part[row], other)]
+                rows = b.select(["vec_id", "copies", "embedding", "length", "part", "centre"]).take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([*rows.columns, *(pa.array(e.astype(np.int32)) for e in ends)], [*rows.schema.names, "one", "two"])
 
-        meetings = settled.mapInArrow(travel, "vec_id long, copies long, embedding array<double>, length int, home int, centre int, one int, two int")
+        meetings = settled.mapInArrow(travel, "vec_id long, copies long, embedding array<double>, length int, part int, centre int, one int, two int")
         part = steps.store(meetings.groupBy("one", "two").applyInArrow(_meet(cosine), "vec_id long, n long, root long"))
         found = part if found is None else found.unionByName(part)
     return spark.createDataFrame([], "vec_id long, n long, root long") if found is None else found

@@ -7,8 +7,9 @@ seen after a context pays for an escape and is coded in the next shorter one.
 The language with the shortest code wins.
 
 The statistics are frozen after training, so the code length of every byte after
-every context of the joint tree is worked out once and looked up. The tree is
-broadcast; ``TABLE_BYTES`` bounds its size whatever the number of languages.
+every context is worked out once and looked up. Each language has a table of its own,
+of at most ``TABLE_BYTES``, so learning another one changes no code length of the
+others. The tables of all languages are broadcast.
 
 Defined results:
 
@@ -34,22 +35,28 @@ from citypulse.llm.words import slices, utf8_bytes
 UNDETERMINED = "und"
 # Labelled texts learned from, for each language.
 SAMPLE = 400
-TABLE_BYTES = 32 << 20
+# Code lengths kept for one language.
+TABLE_BYTES = 8 << 20
 ORDER = 3
+_SYMBOLS = 160
 _CHUNK = 1 << 19
 _START = 10
 
 
-class LanguageModel(NamedTuple):
-    """``node`` maps the last three symbols to the longest context of the tree;
-    ``cost[node * symbols + symbol]`` holds the code lengths in nats, by language."""
+class ContextTree(NamedTuple):
+    """One language. ``symbol`` numbers the bytes, ``node`` maps the last three symbols
+    to the longest context known, and ``cost[node, symbol]`` holds code lengths in nats."""
 
-    languages: list[str]
     symbol: np.ndarray
     node: np.ndarray
     cost: np.ndarray
 
 
+class LanguageModel(NamedTuple):
+    languages: list[str]
+    trees: list[ContextTree]
+
+
 def _history(raw: np.ndarray, starts: np.ndarray, low: int, high: int, back: int, fill: int) -> np.ndarray:
     """The symbol ``back`` places before each of ``raw[low:high]``; before the
     start of its text there are only newlines."""
@@ -90,12 +97,51 @@ def _code_lengths(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return np.where(counts > 0, seen, escape + shorter)
 
 
-def train(labelled: DataFrame, per_language: int = SAMPLE, table_bytes: int = TABLE_BYTES) -> LanguageModel | None:
-    """Learn from up to ``per_language`` texts of each value of ``lang``.
+def _tree(gram: np.ndarray, n: np.ndarray, table_bytes: int) -> ContextTree:
+    """The tree of a language in which each four-byte run ``gram`` was seen ``n`` times.
 
-    Rare bytes share one symbol, and rare contexts are left to the next shorter
-    one, where the tables would exceed ``table_bytes``.
+    Symbol 0 stands for all bytes that the language lacks, or that are its rarest of
+    more than ``_SYMBOLS``. Where the table would exceed ``table_bytes``, rare contexts
+    are left to the next shorter one.
     """
+    seen = np.bincount(gram & 255, weights=n, minlength=256)
+    # texts begin after newlines, which are no unknown bytes
+    seen[_START] = max(seen[_START], seen.max())
+    size = min(_SYMBOLS, int(np.count_nonzero(seen)) + 1)
+    symbol = np.zeros(256, dtype=np.uint8)
+    symbol[np.argsort(-seen, kind="stable")[: size - 1]] = np.arange(1, size)
+    last, one, two, three = (symbol[(gram >> (8 * back)) & 255].astype(np.int64) for back in range(ORDER + 1))
+    pair = two * size + one
+    context = three * size**2 + pair
+
+    # nodes: no context, one symbol, and the commonest of two and three symbols
+    room = max(0, table_bytes // (4 * size) - 1 - size)
+    weight = np.concatenate([np.bincount(pair, weights=n, minlength=size**2) * 2, np.bincount(context, weights=n, minlength=size**3)])
+    best = np.argsort(-weight, kind="stable")[:room]
+    best = np.sort(best[weight[best] > 0])
+    pairs, triples = best[best < size**2], best[best >= size**2] - size**2
+    by_pair = np.tile(np.arange(1, size + 1, dtype=np.int32), size)
+    by_pair[pairs] = 1 + size + np.arange(len(pairs))
+    node = np.tile(by_pair, size)
+    shorter = node[triples]
+    node[triples] = 1 + size + len(pairs) + np.arange(len(triples))
+
+    def counts(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1) if len(wanted) else np.zeros(0, np.int64)
+        known = np.flatnonzero(wanted[at] == keys) if len(wanted) else at
+        out = np.zeros((len(wanted), size))
+        np.add.at(out, (at[known], last[known]), n[known])
+        return out
+
+    base = _code_lengths(counts(np.zeros_like(gram), np.array([0])), np.full((1, size), np.log(256.0)))
+    cost = np.concatenate([base, _code_lengths(counts(one, np.arange(size)), base)])
+    cost = np.concatenate([cost, _code_lengths(counts(pair, pairs), cost[1 + pairs % size])])
+    cost = np.concatenate([cost, _code_lengths(counts(context, triples), cost[shorter])])
+    return ContextTree(symbol, node, cost.astype(np.float32))
+
+
+def train(labelled: DataFrame, per_language: int = SAMPLE, table_bytes: int = TABLE_BYTES) -> LanguageModel | None:
+    """Learn from up to ``per_language`` texts of each value of ``lang``."""
     labelled = labelled.where("lang is not null and doc_id is not null")
     sample = stratified_ids(labelled.select("doc_id", "lang"), "lang", per_language).select("doc_id").distinct()
     texts = labelled.select("doc_id", "lang", "text").join(F.broadcast(sample), "doc_id").select("lang", "text")
@@ -104,66 +150,28 @@ def train(labelled: DataFrame, per_language: int = SAMPLE, table_bytes: int = TA
     found = grams.toArrow().sort_by([("lang", "ascending"), ("gram", "ascending")])
     if not found.num_rows:
         return None
-    languages = sorted(set(found.column("lang").to_pylist()))
-    lang = np.searchsorted(np.array(languages), np.array(found.column("lang").to_pylist()))
+    names = np.array(found.column("lang").to_pylist())
     gram, n = found.column("gram").to_numpy(), found.column("n").to_numpy()
-    common = np.argsort(-np.bincount(gram & 255, weights=n, minlength=256), kind="stable")
-    entry = 4 * len(languages)
-    size = min(160, int((table_bytes / 4) ** (1 / 3)), int(np.count_nonzero(np.bincount(gram & 255, minlength=256))) + 1)
-    symbol = np.zeros(256, dtype=np.uint8)
-    symbol[common[: size - 1]] = np.arange(1, size)
-    parts = [symbol[(gram >> (8 * back)) & 255].astype(np.int64) for back in range(ORDER + 1)]
-    context = (parts[3] * size + parts[2]) * size + parts[1]
-
-    # nodes: no context, one symbol, two symbols as far as they fit, and the commonest of three
-    room = max(1 + size, table_bytes // (entry * size))
-    weight = np.bincount(context, weights=n, minlength=size**3)
-    pairs = weight.reshape(size, size * size).sum(0)
-    best = np.argsort(-np.concatenate([pairs * 2, weight]), kind="stable")[: room - 1 - size]
-    best = best[np.concatenate([pairs, weight])[best] > 0]
-    two, three = np.sort(best[best < size * size]), np.sort(best[best >= size * size]) - size * size
-    by_pair = np.tile(np.arange(1, size + 1, dtype=np.int32), size)
-    by_pair[two] = 1 + size + np.arange(len(two))
-    node = np.tile(by_pair, size)
-    shorter = node[three]
-    node[three] = 1 + size + len(two) + np.arange(len(three))
-
-    cost = np.zeros((1 + size + len(two) + len(three), size, len(languages)), dtype=np.float32)
-    for k in range(len(languages)):
-        own = lang == k
-
-        def counts(keys: np.ndarray, wanted: np.ndarray, spread: int, own: np.ndarray = own) -> np.ndarray:
-            place = np.full(spread, -1)
-            place[wanted] = np.arange(len(wanted))
-            at = place[keys[own]]
-            out = np.zeros((len(wanted), size))
-            np.add.at(out, (at[at >= 0], parts[0][own][at >= 0]), n[own][at >= 0])
-            return out
-
-        base = _code_lengths(counts(np.zeros_like(gram), np.array([0]), 1), np.full((1, size), np.log(256.0)))
-        one = _code_lengths(counts(parts[1], np.arange(size), size), base)
-        pair = _code_lengths(counts(parts[2] * size + parts[1], two, size * size), one[two % size])
-        known = np.concatenate([base, one, pair])
-        cost[:, :, k] = np.concatenate([known, _code_lengths(counts(context, three, size**3), known[shorter])])
-    return LanguageModel(languages, symbol, node, cost.reshape(-1, len(languages)))
+    languages = sorted(set(names.tolist()))
+    return LanguageModel(languages, [_tree(gram[names == k], n[names == k], table_bytes) for k in languages])
 
 
 def code_lengths(column: pa.Array, model: LanguageModel) -> np.ndarray:
     """Code length of each whole text in each language, in nats."""
     raw, offsets = utf8_bytes(column)
     total = np.zeros((len(column), len(model.languages)))
-    symbols = model.symbol[raw]
-    size = int(model.symbol.max()) + 1
     filled = np.flatnonzero(np.diff(offsets))
     starts = offsets[filled]
-    for low in range(0, len(raw), _CHUNK):
-        high = min(low + _CHUNK, len(raw))
-        back = [_history(symbols, starts, low, high, b, int(model.symbol[_START])) for b in (1, 2, 3)]
-        at = model.node[(back[2] * size + back[1]) * size + back[0]] * size + symbols[low:high]
-        first = int(np.searchsorted(starts, low, side="right")) - 1
-        last = int(np.searchsorted(starts, high))
-        cuts = np.maximum(starts[first:last] - low, 0)
-        total[filled[first:last]] += np.add.reduceat(model.cost[at], cuts, axis=0, dtype=np.float64)
+    for k, (symbol, node, cost) in enumerate(model.trees):
+        symbols, size = symbol[raw], cost.shape[1]
+        for low in range(0, len(raw), _CHUNK):
+            high = min(low + _CHUNK, len(raw))
+            back = [_history(symbols, starts, low, high, b, int(symbol[_START])) for b in (1, 2, 3)]
+            at = node[(back[2] * size + back[1]) * size + back[0]] * size + symbols[low:high]
+            first = int(np.searchsorted(starts, low, side="right")) - 1
+            last = int(np.searchsorted(starts, high))
+            cuts = np.maximum(starts[first:last] - low, 0)
+            total[filled[first:last], k] += np.add.reduceat(cost.ravel()[at], cuts, dtype=np.float64)
     return total
 
 

@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -135,8 +136,10 @@ def test_texts_that_share_a_template_meet_few_others(spark, monkeypatch):
     assert max(r["count"] for r in groups) < 150
 
 
-def test_embedding_links_match_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("pivots", [4096, 2])
+def test_embedding_links_match_all_pairs(spark, monkeypatch, pivots):
     monkeypatch.setattr(embedding_pairs, "CELL", 20)
+    monkeypatch.setattr(embedding_pairs, "MOST_PIVOTS", pivots)
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(6, 16))
     x = [list(map(float, centres[i % 6] * (1 + i) + rng.normal(size=16) * (1 + i) * 0.3 * (i % 4))) for i in range(90)]
@@ -149,6 +152,19 @@ def test_embedding_links_match_all_pairs(spark, monkeypatch):
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == expected
 
 
+def test_clustered_vectors_visit_few_cells():
+    rng = np.random.default_rng(6)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    pivots, limit = unit(rng.normal(size=(40, 32))), math.sqrt(0.2)
+    x = unit(np.concatenate([np.repeat(pivots, 30, axis=0) + rng.normal(size=(1200, 32)) * 0.04, rng.normal(size=(300, 32))]))
+    home = (x @ pivots.T).argmax(1)
+    radius = np.array([np.linalg.norm(x[home == k] - pivots[k], axis=1).max() for k in range(40)])
+    near = embedding_pairs.may_reach(x, home, pivots, radius, limit)
+    a, b = np.nonzero(x @ x.T >= 0.9)
+    assert near[a, home[b]].all()
+    assert near[:1200].sum(1).mean() < 4
+
+
 def test_line_runs_match_brute_force(spark):
     rng = random.Random(5)
     lines = [" ".join(rng.choices("abcdefgh", k=rng.randint(1, 10))) for _ in range(25)]
@@ -189,6 +205,31 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark):
     assert sorted(r["doc_id"] for r in clean.collect()) == sorted({i for i, _ in texts} - set(leaked))
 
 
+def test_windows_near_the_threshold_are_found():
+    """Items with some words changed, against the exact similarity of every one."""
+    rng = random.Random(14)
+    word = lambda: "".join(rng.choices("xyzuvw", k=6))
+    found = near = 0
+    for length in (40, 80, 160):
+        items = [[word() for _ in range(length)] for _ in range(150)]
+        index = contamination.build_index(pa.table({"item_id": range(150), "text": [" ".join(i) for i in items]}))
+        grams = lambda w: {tuple(w[k : k + 5]) for k in range(len(w) - 4)}
+        texts, wanted = [], set()
+        for i, item in enumerate(items):
+            changed = list(item)
+            start = rng.randrange(length)
+            changed[start : start + length // 50 + 1] = [word() for _ in changed[start : start + length // 50 + 1]]
+            texts.append(" ".join(changed))
+            a, b = grams(item), grams(changed)
+            if len(a & b) / len(a | b) >= 0.8:
+                wanted.add((i, i))
+        leaks = {(row, item) for row, item, *_ in contamination.find_leaks(pa.array(texts), index)}
+        assert leaks <= wanted
+        found, near = found + len(leaks), near + len(wanted)
+    assert near > 200
+    assert found >= 0.999 * near
+
+
 def test_similarity_does_not_depend_on_the_number_of_passes(spark):
     rng = random.Random(12)
     word = lambda: "".join(rng.choices("xyzuvw", k=5))

@@ -1,7 +1,11 @@
 """The trained operators on held-out rows of the bundled tables, and on odd rows."""
 
+import math
 import os
+from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from citypulse.llm import classifier, language
@@ -29,6 +33,42 @@ def test_languages_of_odd_texts(spark):
     assert {r["lang_pred"] for r in language.identify(docs, None).collect()} == {"und"}
 
 
+def plain_code_length(text, learned):
+    """Bytes coded one by one, with an escape wherever a context lacks the next byte."""
+    seen = defaultdict(Counter)
+    for t in learned:
+        raw = b"\n\n\n" + t.encode()
+        for k in range(3, len(raw)):
+            for order in range(4):
+                seen[raw[k - order : k]][raw[k]] += 1
+    raw, total = b"\n\n\n" + text.encode(), 0.0
+    for k in range(3, len(raw)):
+        for order in (3, 2, 1, 0):
+            after = seen.get(raw[k - order : k], Counter())
+            if after[raw[k]]:
+                total -= math.log(after[raw[k]] / (after.total() + len(after)))
+                break
+            if after:
+                total -= math.log(len(after) / (after.total() + len(after)))
+        else:
+            total += math.log(256)
+    return total
+
+
+def test_code_lengths_are_exact_and_independent_of_other_languages(spark):
+    learned = {"en": ["the cat and the hat", "a hat\nthe end"], "de": ["der Hund läuft", "die Maus"], "ja": ["猫と帽子", "犬が走る"]}
+    rows = [(10 * k + i, t, lang) for k, (lang, texts) in enumerate(learned.items()) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    texts = ["the hat of the cat", "", "der Hund", "帽子 Zebra", "x"]
+    everything = language.train(docs)
+    lengths = language.code_lengths(pa.array(texts), everything)
+    expected = [[plain_code_length(t, learned[lang]) for lang in everything.languages] for t in texts]
+    np.testing.assert_allclose(lengths, expected, rtol=1e-5)
+    some = language.train(docs.where("lang <> 'de'"))
+    assert some.languages == ["en", "ja"]
+    np.testing.assert_array_equal(language.code_lengths(pa.array(texts), some), lengths[:, 1:])
+
+
 def test_quality_of_held_out_documents(spark):
     labels = spark.read.parquet(folder("sf0.1") + "/labels.parquet").select("doc_id", "quality")
     found = classifier.document_quality(spark, folder("sf0.1")).where("held_out").join(labels, "doc_id")
