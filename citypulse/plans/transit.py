@@ -13,7 +13,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypulse.operators import dimensions, gaps, performance, rollups, usage
+from citypulse.operators import dimensions, gaps, performance, rollups, trips, usage
 from citypulse.plans.defaults import DEFAULT_AS_OF
 from citypulse.plans.kept import hourly_performance, usage_facts, usage_summary
 from citypulse.plans.store import Store
@@ -153,6 +153,18 @@ def stop_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.stop_visits(read_table(spark, data_dir, "vehicle_pings"), stop_dim(spark, data_dir))
 
 
+def trip_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each vehicle trip ran, how far and how fast."""
+    use_utc(spark)
+    return trips.vehicle_trips(read_table(spark, data_dir, "vehicle_pings"))
+
+
+def headway_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly the vehicles of each route reach each stop, and the wait that follows."""
+    visits = stop_visits(spark, data_dir)
+    return trips.headway_regularity(visits, read_table(spark, data_dir, "vehicle_pings"), route_dim(spark, data_dir))
+
+
 def route_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions of every route over the timetable loads, stored apart from the
     route dimension, which only knows the latest."""

@@ -215,6 +215,44 @@ SELECT arg_min(id, (recorded_at, id)) AS first_ping_id, vehicle_id, stop_id,
 FROM runs WHERE stop_id IS NOT NULL GROUP BY vehicle_id, visit, stop_id
 """
 
+TRIP_RECONSTRUCTION_SQL = """
+WITH used AS (
+  SELECT *, radians(CAST(latitude AS DOUBLE)) AS lat, radians(CAST(longitude AS DOUBLE)) AS lon FROM vehicle_pings
+  WHERE latitude BETWEEN 47.0 AND 48.0 AND longitude BETWEEN 18.5 AND 19.5 AND vehicle_id <> '' AND trip_id <> ''
+), steps AS (
+  SELECT *, CASE WHEN recorded_at - lag(recorded_at) OVER w <= INTERVAL 2 HOUR THEN 0 ELSE 1 END AS starts,
+         2 * 6371 * asin(sqrt(sin((lat - lag(lat) OVER w) / 2) ** 2
+                              + cos(lat) * cos(lag(lat) OVER w) * sin((lon - lag(lon) OVER w) / 2) ** 2)) AS km
+  FROM used WINDOW w AS (PARTITION BY vehicle_id, trip_id ORDER BY recorded_at, id)
+), runs AS (
+  SELECT *, sum(starts) OVER (PARTITION BY vehicle_id, trip_id ORDER BY recorded_at, id) AS trip FROM steps
+), trips AS (
+  SELECT arg_min(id, (recorded_at, id)) AS first_ping_id, vehicle_id, trip_id,
+         arg_min(coalesce(replace(route_id, 'NVT_', ''), ''), (recorded_at, id)) AS route_id,
+         min(recorded_at) AS started_at, max(recorded_at) AS ended_at, count(*) AS pings,
+         sum(CASE WHEN starts = 0 THEN km ELSE 0 END) AS distance_km
+  FROM runs GROUP BY vehicle_id, trip_id, trip
+)
+SELECT *, CASE WHEN ended_at > started_at THEN distance_km / (epoch_us(ended_at) - epoch_us(started_at)) * 3.6e9 END AS speed_kmh
+FROM trips
+"""
+
+HEADWAY_REGULARITY_SQL = f"""
+WITH arrivals AS (
+  SELECT r.route_id, v.stop_id, v.arrived_at
+  FROM ({STOP_VISITS_SQL}) v JOIN vehicle_pings p ON p.id = v.first_ping_id
+  JOIN (SELECT DISTINCT route_id FROM gtfs_routes) r ON r.route_id = replace(p.route_id, 'NVT_', '')
+  WHERE r.route_id <> 'UNKNOWN'
+), gaps AS (
+  SELECT route_id, stop_id, (epoch_us(arrived_at) - lag(epoch_us(arrived_at)) OVER (
+    PARTITION BY route_id, stop_id, CAST(arrived_at AT TIME ZONE 'UTC' AS DATE) ORDER BY arrived_at)) / 1e6 AS headway
+  FROM arrivals
+)
+SELECT route_id, stop_id, count(*) AS headways, avg(headway) AS mean_headway_s,
+       CASE WHEN sum(headway) > 0 THEN sum(headway * headway) / (2 * sum(headway)) ELSE 0 END AS mean_wait_s
+FROM gaps WHERE headway IS NOT NULL GROUP BY route_id, stop_id
+"""
+
 ROUTE_VERSION_HISTORY_SQL = """
 WITH loads AS (
   SELECT loaded_at, row_number() OVER (ORDER BY loaded_at) AS load, lead(loaded_at) OVER (ORDER BY loaded_at) AS next_load
