@@ -12,9 +12,10 @@ anchor. The work goes in this order:
 1. Anchors that occur in one document only are dropped, and with them most text.
 2. Stretches around the other anchors are reduced to distinct ones, each with the
    smallest document that has it, and dealt to shards of bounded size.
-3. A task builds the suffix automaton of its shard. Each state knows the smallest
-   document its strings occur in. Streaming the stretches through it gives the
-   matching statistics: at every word, the state of the last ``length`` words.
+3. A task builds the suffix automata of its shard, one for the stretches of each
+   anchor. Each state knows the smallest document its strings occur in. Streaming
+   the stretches through it gives the matching statistics: at every word, the state
+   of the last ``length`` words.
 4. Every document looks up its own stretches and loses the repeated spans.
 
 An anchor in very many documents would gather their different surroundings in one
@@ -31,10 +32,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citypulse.llm.tables import Steps, read_corpus
@@ -42,7 +44,7 @@ from citypulse.llm.words import hash_words, mix, shingles, slices, utf8_bytes, w
 
 LENGTH = 13
 ANCHOR = 6
-# Words in the automaton of one shard, and documents from which on an anchor is common.
+# Words in the automata of one shard, and documents from which on an anchor is common.
 SHARD_WORDS = 150_000
 COMMON = 2000
 LAST_ID = (1 << 63) - 1
@@ -149,13 +151,18 @@ def _cut(length: int, with_words: bool):
                     columns = [ids, version, start - begins[text], k1, k2]
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "version", "start", "k1", "k2"])
                     continue
-                route = np.where(common, k1, value)
-                lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(words)).astype(np.int32)), pa.array(hashes[at].view(np.int64)))
                 order = np.lexsort((ids, k2, k1))
                 once = np.ones(len(order), dtype=bool)
                 once[1:] = (k1[order][1:] != k1[order][:-1]) | (k2[order][1:] != k2[order][:-1])
-                rows = pa.RecordBatch.from_arrays([pa.array(c) for c in (k1, k2, route, ids)] + [lists], ["k1", "k2", "route", "id", "words"])
-                yield rows.take(pa.array(order[once]))
+                once = order[once]
+                # the text itself takes less room than the hashes of its words
+                raw, offsets = utf8_bytes(batch.column("text"))
+                starts, ends = word_spans(raw, offsets)
+                raw, first, last = raw.tobytes(), start[once], (start + words - 1)[once]
+                passages = [raw[a:b] for a, b in zip(starts[first].tolist(), ends[last].tolist(), strict=True)]
+                columns = [c[once] for c in (k1, k2, np.where(common, k1, value), ids, words)]
+                arrays = [*(pa.array(c) for c in columns), pa.array(passages, pa.binary())]
+                yield pa.RecordBatch.from_arrays(arrays, ["k1", "k2", "route", "id", "n", "passage"])
 
     return cut
 
@@ -228,7 +235,7 @@ class SuffixAutomaton:
             if word in after[state]:
                 state = after[state][word]
                 matched += 1
-            while size[link[state]] >= length if state else False:
+            while matched > length and size[link[state]] >= length:
                 state = link[state]
                 matched = size[state]
             if i >= length - 1:
@@ -237,17 +244,26 @@ class SuffixAutomaton:
 
 
 def _match_shard(length: int):
-    """Smallest documents for the windows of all stretches of a shard."""
+    """Smallest documents for the windows of all stretches of a shard. Equal windows
+    have one anchor, so the stretches of each anchor get an automaton of their own."""
 
     def match(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("k1", "ascending"), ("k2", "ascending")])
-        automaton = SuffixAutomaton()
-        stretches = [x.as_py() for x in rows.column("words")]
-        for words, doc in zip(stretches, rows.column("id").to_pylist(), strict=True):
-            automaton.add(words, doc)
-        automaton.settle()
-        firsts = pa.array([automaton.smallest(words, length) for words in stretches], pa.list_(pa.int64()))
-        return pa.table({"k1": rows.column("k1"), "k2": rows.column("k2"), "firsts": firsts})
+        rows = rows.sort_by([("route", "ascending"), ("k1", "ascending"), ("k2", "ascending")])
+        hashes, begins = hash_words(rows.column("passage"))
+        words, ids, route = hashes.tolist(), rows.column("id").to_pylist(), rows.column("route").to_numpy()
+        stretches = [words[a:b] for a, b in pairwise(begins.tolist())]
+        groups = np.flatnonzero(np.append(True, route[1:] != route[:-1])).tolist()
+        firsts: list[int] = []
+        for low, high in pairwise([*groups, len(ids)]):
+            automaton = SuffixAutomaton()
+            for k in range(low, high):
+                automaton.add(stretches[k], ids[k])
+            automaton.settle()
+            for k in range(low, high):
+                firsts += automaton.smallest(stretches[k], length)
+        ends = np.append(0, np.cumsum(np.diff(begins) - length + 1)).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(firsts, pa.int64()))
+        return pa.table({"k1": rows.column("k1"), "k2": rows.column("k2"), "firsts": lists})
 
     return match
 
@@ -276,26 +292,21 @@ def _kept(length: int, with_text: bool):
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, "text", 4 << 20):
-                raw, offsets = utf8_bytes(batch.column("text"))
-                starts, ends = word_spans(raw, offsets)
-                begins = np.searchsorted(starts, offsets)
                 rows: list[list] = [[], [], [], []]
-                for i in range(batch.num_rows):
-                    low, high = begins[i], begins[i + 1]
-                    text = raw[offsets[i] : offsets[i + 1]].tobytes()
-                    spans = batch.column("spans")[i].as_py() if "spans" in batch.schema.names else None
-                    gone = 0
-                    if spans:
-                        marks = np.zeros(high - low + 1, dtype=np.int64)
-                        for span in spans:
-                            marks[span["start"]] += 1
-                            marks[span["start"] + span["windows"] + length - 1] -= 1
-                        keep = np.flatnonzero(np.cumsum(marks)[:-1] == 0) + low
-                        gone = int(high - low - len(keep))
-                        text = b" ".join(raw[a:b].tobytes() for a, b in zip(starts[keep], ends[keep], strict=True))
-                    else:
-                        text = b" ".join(text.split())
-                    values = (int(high - low), gone, hashlib.sha256(text).hexdigest(), text.decode() if with_text else None)
+                if "spans" in batch.schema.names:
+                    spans = batch.column("spans")
+                    bounds = spans.offsets.to_numpy() - spans.offsets[0].as_py()
+                    first, windows = (spans.flatten().field(c).to_numpy() for c in ("start", "windows"))
+                for i, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
+                    left = words = (text or b"").split()
+                    if "spans" in batch.schema.names:
+                        begin, count = (c[bounds[i] : bounds[i + 1]] for c in (first, windows))
+                        marks = np.zeros(len(words) + 1, dtype=np.int64)
+                        np.add.at(marks, begin, 1)
+                        np.subtract.at(marks, begin + count + length - 1, 1)
+                        left = list(compress(words, (np.cumsum(marks) == 0).tobytes()))
+                    text = b" ".join(left)
+                    values = (len(words), len(words) - len(left), hashlib.sha256(text).hexdigest(), text.decode() if with_text else None)
                     for column, value in zip(rows, values, strict=True):
                         column.append(value)
                 plain = batch.select([c for c in batch.schema.names if c not in ("text", "spans")])
@@ -311,16 +322,20 @@ def repeated_spans(docs: DataFrame, length: int, steps: Steps) -> DataFrame:
     # with the same key each finds its own anchors in the common list
     keyed = docs.withColumn("row_key", F.xxhash64("id", "version"))
     sketches = keyed.select("id", "row_key", "text").mapInArrow(_sketch(length), "anchor long, id long, row_key long")
-    several = sketches.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("n"))
-    several = several.where("low < high").select("anchor", (F.col("n") >= COMMON).alias("common"))
-    shared = sketches.select("anchor", "row_key").join(several, "anchor").groupBy("row_key").agg(F.collect_set(F.struct("anchor", "common")).alias("shared"))
+    same = Window.partitionBy("anchor")
+    low, high, common = F.min("id").over(same), F.max("id").over(same), F.count(F.lit(1)).over(same) >= COMMON
+    several = sketches.select("anchor", "row_key", low.alias("low"), high.alias("high"), common.alias("common")).where("low < high")
+    # stored by themselves, so that the sketches are gone before the texts are shuffled
+    shared = steps.store(several.groupBy("row_key").agg(F.collect_set(F.struct("anchor", "common")).alias("shared")))
     affected = steps.store(keyed.join(shared, "row_key").drop("row_key"))
-    schema = "k1 long, k2 long, route long, id long, words array<long>"
+    schema = "k1 long, k2 long, route long, id long, n long, passage binary"
     stretches = affected.select("id", "text", "shared").mapInArrow(_cut(length, True), schema)
-    distinct = steps.store(stretches.groupBy("k1", "k2").agg(F.min("id").alias("id"), F.first("route").alias("route"), F.first("words").alias("words")))
-    words = distinct.agg(F.sum(F.size("words"))).first()[0] or 0
+    same_words = [F.first(c).alias(c) for c in ("route", "n", "passage")]
+    distinct = steps.store(stretches.groupBy("k1", "k2").agg(F.min("id").alias("id"), *same_words))
+    words = distinct.agg(F.sum("n")).first()[0] or 0
     shard = F.pmod("route", F.lit(words // SHARD_WORDS + 1)).alias("shard")
-    firsts = distinct.select(shard, "k1", "k2", "id", "words").groupBy("shard").applyInArrow(_match_shard(length), "k1 long, k2 long, firsts array<long>")
+    shards = distinct.select(shard, "route", "k1", "k2", "id", "passage").groupBy("shard")
+    firsts = steps.store(shards.applyInArrow(_match_shard(length), "k1 long, k2 long, firsts array<long>"))
     places = affected.select("id", "version", "text", "shared").mapInArrow(_cut(length, False), "id long, version long, start long, k1 long, k2 long")
     spans = places.join(firsts, ["k1", "k2"]).select("id", "version", "start", "firsts")
     spans = spans.mapInArrow(_repeated, "id long, version long, start long, windows long")

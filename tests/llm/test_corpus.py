@@ -81,6 +81,26 @@ def test_rows_without_id_look_up_their_own_anchors_only(spark):
     assert max(len(r["shared"]) for r in stored[0].collect()) <= 20
 
 
+def test_passages_store_little_and_sketch_texts_once(spark):
+    passage = " ".join(f"word{k}" for k in range(60))
+    docs = [(i, f"start{i} {passage} end{i}", i) for i in range(4)]
+    stored = []
+
+    class Kept(passages.Steps):
+        def store(self, rows):
+            stored.append((rows, super().store(rows)))
+            return stored[-1][1]
+
+    passages.repeated_spans(spark.createDataFrame(docs, "id long, text string, version long"), passages.LENGTH, Kept(spark, "passages"))
+    plan = stored[0][0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+    # what waits for the texts is stored first, without them
+    assert "text" not in stored[0][1].columns
+    # and words are kept as they are written, not as a list of hashes
+    kinds = {kind for _, rows in stored for name, kind in rows.dtypes if name not in ("shared", "firsts")}
+    assert not any(kind.startswith("array") for kind in kinds)
+
+
 def links(nodes, close):
     count, root = dict.fromkeys(nodes, 0), {n: n for n in nodes}
 
